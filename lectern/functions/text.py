@@ -48,3 +48,16 @@ def strip_space(c: Column) -> Column:
 def normalize_tag(c: Column) -> Column:
     """Trimmed and lower-cased; inner spaces and accents are kept."""
     return F.lower(strip_space(c))
+
+
+MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_day(ts: Column) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
+
+
+def delay_seconds(later: Column, earlier: Column) -> Column:
+    """``later - earlier`` in seconds, with microsecond precision."""
+    return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1_000_000.0)

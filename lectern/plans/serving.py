@@ -178,7 +178,7 @@ positions AS (
   FROM (SELECT DISTINCT _id, unnest(tags) AS tag FROM keyed) WHERE tag IS NOT NULL
 ),
 by_tag AS (
-  SELECT s.request_id, s.status_code::INTEGER AS status_code, s.message, s.tag, s.page, s.doc_per_page, s.client_key,
+  SELECT s.request_id, s.skip, s.status_code::INTEGER AS status_code, s.message, s.tag, s.page, s.doc_per_page, s.client_key,
     s.received_at,
     CASE WHEN s.status_code = 200 THEN coalesce((
       SELECT list(p._id ORDER BY p.position) FROM positions p
