@@ -11,6 +11,7 @@ from lectern.operators import search
 from lectern.operators import serving as srv
 from lectern.operators.catalog import keyed_catalog
 from lectern.plans.catalog import KEYED_CATALOG_CTE
+from lectern.plans.watch_next import RECOMMENDATION_DOCUMENTS_CTE
 from lectern.operators.quality import details_quarantine as _details_quarantine
 from lectern.operators.quality import tag_variants as _tag_variants
 from lectern.sources.tables import load_inputs, load_requests
@@ -257,3 +258,24 @@ WHERE (duration IS NOT NULL AND NOT regexp_full_match(duration, '[0-9]+'))
         AND TRY_CAST(substr(publishedAt, 12, 2) AS INTEGER) <= 23
         AND TRY_CAST(substr(publishedAt, 15, 2) AS INTEGER) <= 59
         AND TRY_CAST(substr(publishedAt, 18, 2) AS INTEGER) <= 59))"""
+
+SERVE_BY_ID_CTE = RECOMMENDATION_DOCUMENTS_CTE + "," + ID_REQUESTS_CTE + "," + TAG_REQUESTS_CTE + "," + STATUS_CTE + """,
+by_id AS (
+  SELECT s.request_id, s.status_code::INTEGER AS status_code, s.message,
+    CASE WHEN s.status_code = 200 THEN d._id END AS _id,
+    CASE WHEN s.status_code = 200 THEN d.title END AS title,
+    CASE WHEN s.status_code = 200 THEN d.description END AS description,
+    CASE WHEN s.status_code = 200 THEN d.url END AS url,
+    CASE WHEN s.status_code = 200 THEN d.image_url END AS image_url,
+    CASE WHEN s.status_code = 200 THEN d.watch_next END AS watch_next
+  FROM id_status s LEFT JOIN documents d ON d._id = s.idx
+)"""
+
+SERVE_TALK_BY_ID_SQL = "WITH " + SERVE_BY_ID_CTE + "\nSELECT * FROM by_id"
+
+RECOMMENDATION_CARDS_SQL = "WITH " + SERVE_BY_ID_CTE + """
+SELECT request_id, _id AS id, title, description,
+  (_id IS NOT NULL AND title IS NOT NULL AND description IS NOT NULL) AS is_valid,
+  list_transform(coalesce(watch_next, []), lambda x: struct_pack(id := coalesce(x._id, ''), title := coalesce(x.title, ''),
+                 url := coalesce(x.url, ''), imageUrl := x.image_url)) AS watchNext
+FROM by_id WHERE status_code = 200"""

@@ -219,3 +219,14 @@ RECIPROCAL_EDGES_SQL = "WITH " + DISTINCT_EDGES_CTE + """
 SELECT a.id AS id_a, a.related_id AS id_b
 FROM dedges a JOIN dedges b ON a.id = b.related_id AND a.related_id = b.id
 WHERE a.id < a.related_id"""
+
+RECOMMENDATION_DOCUMENTS_CTE = RECOMMEND_CTE + """,
+documents AS (
+  SELECT k._id, k.title, k.description, k.url, k.image_url,
+    coalesce((SELECT list(struct_pack(_id := r._id, title := r.title, url := r.url, image_url := r.image_url,
+                                      next_video_count := r.next_video_count) ORDER BY r.rank)
+              FROM ranked r WHERE r.video_id = k._id), []) AS watch_next
+  FROM keyed k
+)"""
+
+RECOMMENDATION_DOCUMENTS_SQL = "WITH " + RECOMMENDATION_DOCUMENTS_CTE + "\nSELECT * FROM documents"
