@@ -46,7 +46,7 @@ def _json_integer_text(v: Column, name: str) -> Column:
     return F.when(is_int, F.try_variant_get(v, f"$.{name}", "string"))
 
 
-def parse_id_requests(requests: DataFrame) -> DataFrame:
+def parse_id_requests(requests: DataFrame, dedupe: bool = True) -> DataFrame:
     """``request_id, received_at, client_key, idx, parse_ok`` for distinct id requests.
 
     A null body means the id came outside it (``event_idx``). Otherwise the
@@ -54,7 +54,8 @@ def parse_id_requests(requests: DataFrame) -> DataFrame:
     written or a non-zero JSON integer as text; ``""``, ``0``, ``false``,
     ``null`` or a missing member give no id.
     """
-    rows = distinct_requests(requests, BY_ID).withColumn("_v", F.try_parse_json("body"))
+    rows = distinct_requests(requests, BY_ID) if dedupe else requests.where(F.col("route") == F.lit(BY_ID))
+    rows = rows.withColumn("_v", F.try_parse_json("body"))
     v = F.col("_v")
     kind = _member_type(v, "idx")
     as_string = F.when(kind == F.lit("STRING"), F.try_variant_get(v, "$.idx", "string"))
@@ -80,14 +81,15 @@ def _paging_value(v: Column, name: str, default: int) -> Column:
     )
 
 
-def parse_tag_requests(requests: DataFrame) -> DataFrame:
+def parse_tag_requests(requests: DataFrame, dedupe: bool = True) -> DataFrame:
     """Tag, page, page size and offset of each distinct tag-search request.
 
     A null body reads as an empty object. ``tag`` is a non-empty JSON string
     as written. ``page`` defaults to 1 and ``doc_per_page`` to 10; ``skip``
     is ``doc_per_page * (page - 1)`` when both are at least 1.
     """
-    rows = distinct_requests(requests, BY_TAG).withColumn("_v", F.try_parse_json(F.coalesce("body", F.lit("{}"))))
+    rows = distinct_requests(requests, BY_TAG) if dedupe else requests.where(F.col("route") == F.lit(BY_TAG))
+    rows = rows.withColumn("_v", F.try_parse_json(F.coalesce("body", F.lit("{}"))))
     v = F.col("_v")
     parse_ok = _is_object(v)
     kind = _member_type(v, "tag")
@@ -146,13 +148,20 @@ def tag_status(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn("status_code", code.cast("int")).withColumn("message", message)
 
 
-def request_status(requests: DataFrame, catalog_ids: DataFrame) -> DataFrame:
-    """``request_id, route, status_code, message`` for every distinct request."""
-    by_id = id_status(parse_id_requests(requests), catalog_ids).select(
-        "request_id", F.lit(BY_ID).alias("route"), "status_code", "message"
+def request_status(
+    requests: DataFrame, catalog_ids: DataFrame, dedupe: bool = True, with_time: bool = False,
+) -> DataFrame:
+    """``request_id, route, status_code, message`` for every distinct request.
+
+    ``dedupe=False`` is for input that already holds each request once
+    (such as the de-duplicated stream); ``with_time`` keeps ``received_at``.
+    """
+    extra = ["received_at"] if with_time else []
+    by_id = id_status(parse_id_requests(requests, dedupe), catalog_ids).select(
+        "request_id", F.lit(BY_ID).alias("route"), "status_code", "message", *extra
     )
-    by_tag = tag_status(parse_tag_requests(requests)).select(
-        "request_id", F.lit(BY_TAG).alias("route"), "status_code", "message"
+    by_tag = tag_status(parse_tag_requests(requests, dedupe)).select(
+        "request_id", F.lit(BY_TAG).alias("route"), "status_code", "message", *extra
     )
     return by_id.unionByName(by_tag)
 

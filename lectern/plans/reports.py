@@ -219,3 +219,32 @@ SELECT b.request_id, len(b.talk_ids)::INTEGER AS n_results,
                WHERE o.status_code = 200 AND o.client_key = b.client_key AND list_contains(b.talk_ids, o.idx)
                  AND o.received_at > b.received_at AND o.received_at <= b.received_at + INTERVAL 10 MINUTE) AS clicked
 FROM by_tag b WHERE b.status_code = 200 AND len(b.talk_ids) > 0 AND b.client_key IS NOT NULL"""
+
+
+def caller_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sessions of 30 idle minutes per caller over the whole log."""
+    from lectern.operators.sessions import caller_sessions as _sessions
+
+    requests = load_requests(spark, source_dir)
+    ids = req.parse_id_requests(requests).select("request_id", "idx")
+    events = req.distinct_requests(requests).select("request_id", "client_key", "received_at").join(ids, "request_id", "left")
+    return _sessions(events)
+
+
+CALLER_SESSIONS_SQL = "WITH " + SERVING_CTE + "," + REQUESTS_CTE + """,
+ev AS (
+  SELECT r.request_id, r.client_key, r.received_at, i.idx FROM reqs r LEFT JOIN id_parsed i USING (request_id)
+  WHERE r.client_key IS NOT NULL
+),
+gaps AS (
+  SELECT *, CASE WHEN lag(received_at) OVER w IS NULL
+                   OR epoch_us(received_at) - epoch_us(lag(received_at) OVER w) > 1800000000 THEN 1 ELSE 0 END AS brk
+  FROM ev WINDOW w AS (PARTITION BY client_key ORDER BY received_at, request_id)
+),
+numbered AS (
+  SELECT *, sum(brk) OVER (PARTITION BY client_key ORDER BY received_at, request_id
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM gaps
+)
+SELECT client_key, min(received_at) AS session_start, max(received_at) AS session_end,
+       count(*)::BIGINT AS n_requests, count(DISTINCT idx)::BIGINT AS n_talks
+FROM numbered GROUP BY client_key, sid"""
