@@ -31,54 +31,57 @@ def distinct_requests(requests: DataFrame, route: str | None = None) -> DataFram
     return rows.dropDuplicates(["request_id"])
 
 
-def _is_object(v: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+def _is_object(body: Column, v: Column) -> Column:
+    """A body that parsed and starts with '{' (after JSON white space) is an object."""
+    return F.coalesce(v.isNotNull() & body.rlike(r"^[ \t\n\r]*\{"), F.lit(False))
 
 
-def _member_type(v: Column, name: str) -> Column:
-    return F.schema_of_variant(F.variant_get(v, f"$.{name}", "variant"))
+def _with_members(rows: DataFrame, body: Column, names: list[str]) -> DataFrame:
+    """Parse ``body`` once; add ``_v``, ``_obj`` and, per member, its JSON type ``_t_<name>`` and text ``_s_<name>``."""
+    parsed = rows.withColumn("_v", F.try_parse_json(body)).withColumn("_obj", _is_object(body, F.col("_v")))
+    members = []
+    for name in names:
+        member = F.variant_get(F.col("_v"), f"$.{name}", "variant")
+        members.append(F.when(F.col("_obj"), F.schema_of_variant(member)).alias(f"_t_{name}"))
+        members.append(F.when(F.col("_obj"), F.try_variant_get(F.col("_v"), f"$.{name}", "string")).alias(f"_s_{name}"))
+    return parsed.select("*", *members)
 
 
-def _json_integer_text(v: Column, name: str) -> Column:
-    """Decimal text of a JSON integer member, else null."""
-    kind = _member_type(v, name)
-    is_int = (kind == F.lit("BIGINT")) | kind.rlike(r"^DECIMAL\(\d+,0\)$")
-    return F.when(is_int, F.try_variant_get(v, f"$.{name}", "string"))
+def _is_integer(kind: Column) -> Column:
+    return (kind == F.lit("BIGINT")) | kind.rlike(r"^DECIMAL\(\d+,0\)$")
 
 
 def parse_id_requests(requests: DataFrame, dedupe: bool = True) -> DataFrame:
     """``request_id, received_at, client_key, idx, parse_ok`` for distinct id requests.
 
+    Bodies are parsed before copies are removed: the de-duplication then
+    moves the few parsed fields instead of the raw text, and filters on
+    parsed values stay above it instead of re-parsing inside the filter.
+
     A null body means the id came outside it (``event_idx``). Otherwise the
     body must be a complete JSON object; ``idx`` is a JSON string as
     written or a non-zero JSON integer as text; ``""``, ``0``, ``false``,
     ``null`` or a missing member give no id.
     """
-    rows = distinct_requests(requests, BY_ID) if dedupe else requests.where(F.col("route") == F.lit(BY_ID))
-    rows = rows.withColumn("_v", F.try_parse_json("body"))
-    v = F.col("_v")
-    kind = _member_type(v, "idx")
-    as_string = F.when(kind == F.lit("STRING"), F.try_variant_get(v, "$.idx", "string"))
-    as_integer = _json_integer_text(v, "idx")
-    member = F.coalesce(F.when(as_string != F.lit(""), as_string), F.when(as_integer != F.lit("0"), as_integer))
-    parse_ok = F.when(F.col("body").isNull(), F.lit(True)).otherwise(_is_object(v))
+    rows = _with_members(requests.where(F.col("route") == F.lit(BY_ID)), F.col("body"), ["idx"])
+    kind, text = F.col("_t_idx"), F.col("_s_idx")
+    member = (
+        F.when((kind == F.lit("STRING")) & (text != F.lit("")), text)
+        .when(_is_integer(kind) & (text != F.lit("0")), text)
+    )
+    parse_ok = F.when(F.col("body").isNull(), F.lit(True)).otherwise(F.col("_obj"))
     idx = F.when(F.col("body").isNull(), F.col("event_idx")).when(parse_ok, member)
-    return rows.select("request_id", "received_at", "client_key", idx.alias("idx"), parse_ok.alias("parse_ok"))
+    parsed = rows.select("request_id", "received_at", "client_key", idx.alias("idx"), parse_ok.alias("parse_ok"))
+    return parsed.dropDuplicates(["request_id"]) if dedupe else parsed
 
 
-def _paging_value(v: Column, name: str, default: int) -> Column:
+def _paging_value(name: str, default: int) -> Column:
     """A JSON integer or a string of digits (optional leading '-') as INT; missing, null or 0 -> default."""
-    kind = _member_type(v, name)
-    text = F.try_variant_get(v, f"$.{name}", "string")
-    from_string = F.when((kind == F.lit("STRING")) & text.rlike(r"^-?[0-9]+$"), text)
-    raw = F.coalesce(_json_integer_text(v, name), from_string)
-    number = raw.try_cast("int")
+    kind, text = F.col(f"_t_{name}"), F.col(f"_s_{name}")
+    readable = _is_integer(kind) | ((kind == F.lit("STRING")) & text.rlike(r"^-?[0-9]+$"))
+    number = F.when(readable, text).try_cast("int")
     missing = kind.isNull() | (kind == F.lit("VOID"))
-    return (
-        F.when(missing, F.lit(default))
-        .when(number == F.lit(0), F.lit(default))
-        .otherwise(number)
-    )
+    return F.when(missing, F.lit(default)).when(number == F.lit(0), F.lit(default)).otherwise(number)
 
 
 def parse_tag_requests(requests: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -88,19 +91,19 @@ def parse_tag_requests(requests: DataFrame, dedupe: bool = True) -> DataFrame:
     as written. ``page`` defaults to 1 and ``doc_per_page`` to 10; ``skip``
     is ``doc_per_page * (page - 1)`` when both are at least 1.
     """
-    rows = distinct_requests(requests, BY_TAG) if dedupe else requests.where(F.col("route") == F.lit(BY_TAG))
-    rows = rows.withColumn("_v", F.try_parse_json(F.coalesce("body", F.lit("{}"))))
-    v = F.col("_v")
-    parse_ok = _is_object(v)
-    kind = _member_type(v, "tag")
-    tag_text = F.try_variant_get(v, "$.tag", "string")
-    tag = F.when(parse_ok & (kind == F.lit("STRING")) & (tag_text != F.lit("")), tag_text)
-    page = F.when(parse_ok, _paging_value(v, "page", DEFAULT_PAGE))
-    size = F.when(parse_ok, _paging_value(v, "doc_per_page", DEFAULT_PAGE_SIZE))
+    rows = _with_members(
+        requests.where(F.col("route") == F.lit(BY_TAG)), F.coalesce(F.col("body"), F.lit("{}")), ["tag", "page", "doc_per_page"]
+    )
+    parse_ok = F.col("_obj")
+    tag = F.when(parse_ok & (F.col("_t_tag") == F.lit("STRING")) & (F.col("_s_tag") != F.lit("")), F.col("_s_tag"))
+    page = F.when(parse_ok, _paging_value("page", DEFAULT_PAGE))
+    size = F.when(parse_ok, _paging_value("doc_per_page", DEFAULT_PAGE_SIZE))
     out = rows.select(
         "request_id", "received_at", "client_key",
         tag.alias("tag"), page.alias("page"), size.alias("doc_per_page"), parse_ok.alias("parse_ok"),
     )
+    if dedupe:
+        out = out.dropDuplicates(["request_id"])
     paging_ok = F.coalesce((F.col("page") >= 1) & (F.col("doc_per_page") >= 1), F.lit(False))
     skip = F.when(paging_ok, F.col("doc_per_page").cast("bigint") * (F.col("page").cast("bigint") - 1))
     return out.select(

@@ -27,20 +27,18 @@ def words(text: Column) -> Column:
 
 
 def shingles(text: Column, k: int = SHINGLE_WORDS) -> Column:
-    """Distinct k-word shingles; a text of fewer than k words is one shingle, the whole text."""
+    """Distinct k-word shingles; a text of fewer than k words is one shingle, the whole text.
+
+    The k-grams are built by zipping k shifted slices of the word list, so
+    the words are split once per text, not once per shingle.
+    """
     w = words(text)
-    grams = F.transform(
-        F.sequence(F.lit(1), F.greatest(F.size(w) - k + 1, F.lit(1))),
-        lambda i: F.array_join(F.slice(w, i, k), " "),
-    )
+    count = F.greatest(F.size(w) - k + 1, F.lit(0))
+    zipped = F.arrays_zip(*[F.slice(w, j + 1, count).alias(f"w{j}") for j in range(k)])
+    grams = F.transform(zipped, lambda x: F.concat_ws(" ", *[x[f"w{j}"] for j in range(k)]))
     return F.when(F.size(w) < k, F.array(F.lower(text))).otherwise(F.array_distinct(grams))
 
 
-def minhash(shingle_col: Column, num_hashes: int) -> Column:
-    """MinHash signature: per seed, the least 64-bit hash of any shingle."""
-    return F.array(*[F.array_min(F.transform(shingle_col, lambda s, j=j: F.xxhash64(F.lit(j), s))) for j in range(num_hashes)])
-
-
 def jaccard(a: Column, b: Column) -> Column:
     inter = F.size(F.array_intersect(a, b))
     return inter / (F.size(a) + F.size(b) - inter)
@@ -49,23 +47,25 @@ def jaccard(a: Column, b: Column) -> Column:
 def near_duplicates(details: DataFrame, threshold: float = 0.8, bands: int = 20, rows: int = 5) -> DataFrame:
     """``id_a < id_b`` whose description shingle sets have Jaccard similarity >= ``threshold``.
 
-    Locality-sensitive hashing: texts whose MinHash signatures agree on a
-    whole band of ``rows`` values become candidate pairs (a pair at 0.8 is
-    missed with probability ``(1 - 0.8**rows) ** bands``, about 0.05% here),
-    and every candidate is checked against the exact shingle sets, so the
-    reported similarity is exact. Buckets are matched with an equi-join on
-    (band, bucket); only texts that agree on a whole band meet.
+    Locality-sensitive hashing with one-permutation MinHash (Li, Owen and
+    Zhang, 2012): each shingle is hashed once, the hash picks one of
+    ``bands * rows`` bins and the least hash per bin is the signature.
+    Texts agreeing on every bin of a band (empty bins included) become
+    candidates; a pair at similarity 0.8 agrees on a bin with probability
+    about 0.8, so it is missed with probability about
+    ``(1 - 0.8**rows) ** bands`` (0.05% here). Every candidate is checked
+    against the exact shingle sets, so the reported similarity is exact.
+    All steps are grouped aggregates and equi-joins on (band, signature).
     """
+    bins = bands * rows
     texts = description_per_id(details).select("id", shingles(F.col("text")).alias("sh"))
-    sig = texts.select("id", minhash(F.col("sh"), bands * rows).alias("sig"))
-    buckets = sig.select(
-        "id",
-        F.posexplode(F.array(*[F.xxhash64(F.lit(b), F.slice("sig", b * rows + 1, rows)) for b in range(bands)])).alias(
-            "band", "bucket"
-        ),
+    hashed = texts.select("id", F.explode("sh").alias("s")).select("id", F.xxhash64("s").alias("h"))
+    mins = hashed.groupBy("id", F.pmod(F.col("h"), F.lit(bins)).alias("bin")).agg(F.min("h").alias("m"))
+    band_sig = mins.groupBy("id", F.floor(F.col("bin") / F.lit(rows)).alias("band")).agg(
+        F.xxhash64(F.sort_array(F.collect_list(F.struct("bin", "m")))).alias("bucket")
     )
-    a = buckets.select(F.col("id").alias("id_a"), "band", "bucket")
-    b = buckets.select(F.col("id").alias("id_b"), "band", "bucket")
+    a = band_sig.select(F.col("id").alias("id_a"), "band", "bucket")
+    b = band_sig.select(F.col("id").alias("id_b"), "band", "bucket")
     cands = a.join(b, ["band", "bucket"]).where(F.col("id_a") < F.col("id_b")).select("id_a", "id_b").distinct()
     sa = texts.select(F.col("id").alias("id_a"), F.col("sh").alias("sh_a"))
     sb = texts.select(F.col("id").alias("id_b"), F.col("sh").alias("sh_b"))

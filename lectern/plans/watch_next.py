@@ -230,3 +230,5 @@ documents AS (
 )"""
 
 RECOMMENDATION_DOCUMENTS_SQL = "WITH " + RECOMMENDATION_DOCUMENTS_CTE + "\nSELECT * FROM documents"
+
+REFRESH_WATCH_NEXT_SQL = BUILD_WATCH_NEXT_SQL
