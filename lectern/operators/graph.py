@@ -63,7 +63,8 @@ def connected_components(related: DataFrame, max_rounds: int = 200) -> DataFrame
     """
     _ready(related)
     e = undirected_edges(related).checkpoint()
-    nodes = e.select(F.col("a").alias("id")).unionByName(e.select(F.col("b").alias("id"))).distinct()
+    ends = related.where(F.col("id").isNotNull() & F.col("related_id").isNotNull())
+    nodes = ends.select("id").unionByName(ends.select(F.col("related_id").alias("id"))).distinct()
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(e)).checkpoint()
         moved = (

@@ -33,18 +33,3 @@ bfs(id, hops) AS (
   SELECT e.dst, b.hops + 1 FROM bfs b JOIN e ON e.src = b.id WHERE b.hops < 40
 )
 SELECT id, min(hops)::INTEGER AS hops FROM bfs GROUP BY id"""
-
-RELATED_COMPONENTS_SQL = """
-WITH RECURSIVE e AS (
-  SELECT DISTINCT id AS a, related_id AS b FROM related_videos WHERE id IS NOT NULL AND related_id IS NOT NULL
-  UNION
-  SELECT DISTINCT related_id, id FROM related_videos WHERE id IS NOT NULL AND related_id IS NOT NULL
-),
-label(id, comp) USING KEY (id) AS (
-  SELECT a, min(b) FILTER (WHERE b < a) FROM e GROUP BY a
-  UNION
-  SELECT l.id, least(l.comp, min(n.comp)) FROM label l JOIN e ON e.a = l.id JOIN label n ON n.id = e.b
-  GROUP BY l.id, l.comp HAVING min(n.comp) < coalesce(l.comp, l.id)
-)
-SELECT id, coalesce(comp, id) AS component_id, count(*) OVER (PARTITION BY coalesce(comp, id))::BIGINT AS component_size
-FROM label"""

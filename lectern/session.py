@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def local_session(app: str = "lectern", cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
+def local_session(app: str = "lectern", cores: int | str = 8, shuffle_partitions: int = 8) -> SparkSession:
     """A local session configured the way the jobs expect (UTC, AQE on, no UI)."""
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
