@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lectern.functions import requests as req
 from lectern.operators import recommend as rec
@@ -279,3 +280,23 @@ SELECT request_id, _id AS id, title, description,
   list_transform(coalesce(watch_next, []), lambda x: struct_pack(id := coalesce(x._id, ''), title := coalesce(x.title, ''),
                  url := coalesce(x.url, ''), imageUrl := x.image_url)) AS watchNext
 FROM by_id WHERE status_code = 200"""
+
+
+def endpoint_responses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The response envelope (status and JSON or text body) of every distinct request."""
+    keyed, docs = documents_for(spark, source_dir)
+    requests = load_requests(spark, source_dir)
+    return srv.response_envelopes(srv.serve_talk_by_id(requests, keyed, docs), served_by_tag(requests, keyed), keyed)
+
+
+def first_page_of_topic(spark: SparkSession, source_dir: str, tag: str = "society", size: int = 10) -> DataFrame:
+    """One search answered the way a single request is: the first page of talks carrying ``tag``, by id.
+
+    The ordered limit is planned as a top-k, so only ``size`` rows per task
+    reach the final merge.
+    """
+    return search.paginate(search.with_tag(_keyed(spark, source_dir), tag), [F.col("_id").asc()], page=1, size=size)
+
+
+FIRST_PAGE_OF_TOPIC_SQL = "WITH " + KEYED_CATALOG_CTE + """
+SELECT * FROM keyed WHERE list_contains(tags, 'society') ORDER BY _id LIMIT 10"""
