@@ -248,3 +248,24 @@ numbered AS (
 SELECT client_key, min(received_at) AS session_start, max(received_at) AS session_end,
        count(*)::BIGINT AS n_requests, count(DISTINCT idx)::BIGINT AS n_talks
 FROM numbered GROUP BY client_key, sid"""
+
+
+def similar_talks_by_tags(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five talks whose tag sets overlap most with each catalog talk's."""
+    from lectern.operators.similarity import similar_by_tags
+
+    return similar_by_tags(_keyed(spark, source_dir))
+
+
+SIMILAR_TALKS_BY_TAGS_SQL = "WITH " + KEYED_CATALOG_CTE + """,
+sets AS (
+  SELECT _id, list_sort(list_distinct(list_filter(tags, lambda t: t IS NOT NULL))) AS s FROM keyed
+  WHERE len(list_filter(coalesce(tags, []), lambda t: t IS NOT NULL)) > 0
+),
+pairs AS (
+  SELECT a._id AS a, b._id AS b,
+         len(list_intersect(a.s, b.s)) / (len(a.s) + len(b.s) - len(list_intersect(a.s, b.s))) AS j
+  FROM sets a JOIN sets b ON a._id <> b._id AND len(list_intersect(a.s, b.s)) > 0
+),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY a ORDER BY j DESC, b ASC) AS rank FROM pairs)
+SELECT a AS _id, rank::INTEGER AS rank, b AS similar_id, j::DOUBLE AS similarity FROM ranked WHERE rank <= 5"""
