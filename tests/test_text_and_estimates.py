@@ -1,9 +1,7 @@
 """Jobs whose answer may be approximate or learned, checked against exact brute force or held-out labels."""
 
-import os
 import re
 
-import duckdb
 import pytest
 
 from lectern.plans import reports, text
@@ -139,4 +137,3 @@ def test_heavy_hitter_tags(spark, medium_dir, exact):
         assert abs(est - counts[tag]) <= 0.005 * total
     absent = max([n for t, n in counts.items() if t not in listed] or [0])
     assert all(counts[t] >= absent - 0.01 * total for t in listed)
-    assert os.path.isdir(medium_dir)
