@@ -300,3 +300,12 @@ def first_page_of_topic(spark: SparkSession, source_dir: str, tag: str = "societ
 
 FIRST_PAGE_OF_TOPIC_SQL = "WITH " + KEYED_CATALOG_CTE + """
 SELECT * FROM keyed WHERE list_contains(tags, 'society') ORDER BY _id LIMIT 10"""
+
+TAG_VARIANTS_SQL = r"""
+WITH named AS (
+  SELECT id, tag, lower(regexp_replace(tag, '^\s+|\s+$', '', 'g')) AS normalized FROM talk_tags WHERE tag IS NOT NULL
+),
+spellings AS (SELECT normalized, count(DISTINCT tag) AS k FROM named GROUP BY normalized)
+SELECT n.normalized, list_sort(list(DISTINCT n.tag)) AS variants, count(*)::BIGINT AS n_rows,
+       count(DISTINCT n.id)::BIGINT AS n_talks
+FROM named n JOIN spellings s USING (normalized) WHERE s.k >= 2 GROUP BY n.normalized"""
