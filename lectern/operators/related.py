@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lectern import TOPICS
-from lectern.operators.catalog import CATALOG_FIELDS, build_catalog
+from lectern.operators.catalog import CATALOG_FIELDS, build_catalog, collect_tags
 
 WATCH_NEXT_FIELDS = ("video_id",) + CATALOG_FIELDS + ("related_videos_id_list",)
 
@@ -106,8 +106,6 @@ def build_watch_next(
 
 def topic_tag_lists(talks: DataFrame, tags: DataFrame, topics: Sequence[str] = TOPICS) -> DataFrame:
     """``video_id, tags`` of every listed talk whose tags hold a topic: the talks of the watch-next table."""
-    from lectern.operators.catalog import collect_tags
-
     listed = talks.where(F.col("id").isNotNull()).select("id").distinct()
     lists = collect_tags(tags).where(has_any_topic("tags", topics))
     return lists.join(listed, "id", "left_semi").select(F.col("id").alias("video_id"), "tags")

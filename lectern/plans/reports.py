@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lectern.functions import requests as req
 from lectern.operators import reports as rep
-from lectern.operators import search
+from lectern.operators import search, sessions, similarity
 from lectern.operators import serving as srv
 from lectern.operators import usage
 from lectern.operators.catalog import keyed_catalog
@@ -223,12 +223,10 @@ FROM by_tag b WHERE b.status_code = 200 AND len(b.talk_ids) > 0 AND b.client_key
 
 def caller_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sessions of 30 idle minutes per caller over the whole log."""
-    from lectern.operators.sessions import caller_sessions as _sessions
-
     requests = load_requests(spark, source_dir)
     ids = req.parse_id_requests(requests).select("request_id", "idx")
     events = req.distinct_requests(requests).select("request_id", "client_key", "received_at").join(ids, "request_id", "left")
-    return _sessions(events)
+    return sessions.caller_sessions(events)
 
 
 CALLER_SESSIONS_SQL = "WITH " + SERVING_CTE + "," + REQUESTS_CTE + """,
@@ -252,9 +250,7 @@ FROM numbered GROUP BY client_key, sid"""
 
 def similar_talks_by_tags(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five talks whose tag sets overlap most with each catalog talk's."""
-    from lectern.operators.similarity import similar_by_tags
-
-    return similar_by_tags(_keyed(spark, source_dir))
+    return similarity.similar_by_tags(_keyed(spark, source_dir))
 
 
 SIMILAR_TALKS_BY_TAGS_SQL = "WITH " + KEYED_CATALOG_CTE + """,
