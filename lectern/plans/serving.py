@@ -12,6 +12,7 @@ from lectern.operators import search
 from lectern.operators import serving as srv
 from lectern.operators.catalog import keyed_catalog
 from lectern.operators.quality import details_quarantine as _details_quarantine
+from lectern.operators.quality import valid_details
 from lectern.operators.quality import tag_variants as _tag_variants
 from lectern.plans.catalog import KEYED_CATALOG_CTE
 from lectern.plans.watch_next import RECOMMENDATION_DOCUMENTS_CTE
@@ -92,6 +93,22 @@ def details_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     return _details_quarantine(load_inputs(spark, source_dir).details)
 
 
+def split_details(spark: SparkSession, source_dir: str, quarantine_table: str) -> DataFrame:
+    """Write detail rows that fail a check to ``quarantine_table``; return the rows that pass, unchanged."""
+    details = load_inputs(spark, source_dir).details
+    _details_quarantine(details).write.mode("errorifexists").parquet(quarantine_table)
+    return valid_details(details)
+
+
+def split_requests(spark: SparkSession, source_dir: str, quarantine_table: str) -> DataFrame:
+    """Write requests that cannot be answered to ``quarantine_table``; return the other requests, unchanged."""
+    requests = load_requests(spark, source_dir)
+    bad = srv.quarantine_requests(requests, _keyed(spark, source_dir).select("_id"))
+    bad.write.mode("errorifexists").parquet(quarantine_table)
+    kept = spark.read.parquet(quarantine_table).select("request_id")
+    return requests.join(kept, "request_id", "left_anti")
+
+
 def tag_variants(spark: SparkSession, source_dir: str) -> DataFrame:
     return _tag_variants(load_inputs(spark, source_dir).tags)
 

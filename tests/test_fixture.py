@@ -228,3 +228,21 @@ def test_unkeyed_collection_append_and_overwrite(spark, inputs, tmp_path):
     documents.write_unkeyed_documents(spark, rows, root, mode="overwrite")
     assert documents.read_collection(spark, root).count() == 10
     assert os.path.isdir(root)
+
+
+def test_quarantine_tables_split_the_inputs(spark, tmp_path):
+    from tests.conftest import data_root
+
+    from lectern.plans.serving import split_details, split_requests
+    from lectern.sources.tables import load_inputs, load_requests
+
+    small = os.path.join(data_root(), "sf0.001")
+    passed = split_details(spark, small, str(tmp_path / "bad_details"))
+    bad = spark.read.parquet(str(tmp_path / "bad_details"))
+    assert passed.count() + bad.count() == load_inputs(spark, small).details.count()
+    kept = split_requests(spark, small, str(tmp_path / "bad_requests"))
+    set_aside = spark.read.parquet(str(tmp_path / "bad_requests"))
+    assert kept.select("request_id").distinct().count() + set_aside.count() == (
+        load_requests(spark, small).select("request_id").distinct().count()
+    )
+    assert kept.join(set_aside.select("request_id"), "request_id").count() == 0
