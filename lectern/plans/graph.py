@@ -10,14 +10,17 @@ from lectern.sources.tables import load_inputs
 
 
 def related_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Connected clusters of the related-video graph, direction ignored."""
     return graph.connected_components(load_inputs(spark, source_dir).related)
 
 
 def related_pagerank(spark: SparkSession, source_dir: str) -> DataFrame:
+    """PageRank of every talk in the related-video graph."""
     return graph.pagerank(load_inputs(spark, source_dir).related)
 
 
 def hops_from_home_talk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Least number of links from the home-screen talk to every reachable talk."""
     return graph.hops_from(load_inputs(spark, source_dir).related, HOME_TALK_ID)
 
 

@@ -32,77 +32,94 @@ def _successful(spark: SparkSession, source_dir: str, keyed: DataFrame) -> DataF
 
 
 def talks_per_speaker(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Catalog talks and first publication per speaker."""
     return rep.talks_per_speaker(_keyed(spark, source_dir))
 
 
 def talks_per_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Catalog talks and total duration per publication year."""
     return rep.talks_per_year(_keyed(spark, source_dir))
 
 
 def duration_by_topic(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Talk count and length per topic tag."""
     return rep.duration_by_topic(_keyed(spark, source_dir))
 
 
 def tag_cooccurrence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of tags carried by the same talk, with counts and lift."""
     return rep.tag_cooccurrence(_keyed(spark, source_dir))
 
 
 def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Requests, late requests and the largest delay per day (batch)."""
     return usage.late_arrivals(load_requests(spark, source_dir))
 
 
 def approx_delay_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median and 95th percentile of arrival delay per route and day."""
     return usage.delay_quantiles(load_requests(spark, source_dir))
 
 
 def approx_distinct_clients_per_talk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct callers per successfully requested talk."""
     return usage.approx_distinct_clients(_successful(spark, source_dir, _keyed(spark, source_dir)))
 
 
 def talk_popularity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Successful requests and distinct callers per day and talk (batch)."""
     return usage.talk_popularity(_successful(spark, source_dir, _keyed(spark, source_dir)))
 
 
 def most_requested_talks_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten most requested talks of each day."""
     keyed = _keyed(spark, source_dir)
     return usage.most_requested_daily(_successful(spark, source_dir, keyed), keyed)
 
 
 def unknown_id_requests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Requested ids the catalog does not hold, with counts and times."""
     return usage.unknown_ids(
         load_requests(spark, source_dir), _keyed(spark, source_dir).select("_id"), load_stored_catalog(spark, source_dir)
     )
 
 
 def client_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Requests, routes, errors and first and last request per caller."""
     requests = load_requests(spark, source_dir)
     return usage.client_activity(requests, req.request_status(requests, _keyed(spark, source_dir).select("_id")))
 
 
 def tag_trends(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The twenty most searched normalised tags of each day (batch)."""
     return usage.tag_trends(req.parse_tag_requests(load_requests(spark, source_dir)))
 
 
 def heavy_hitter_tags(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The most searched normalised tags of the whole log."""
     return usage.heavy_hitter_tags(req.parse_tag_requests(load_requests(spark, source_dir)))
 
 
 def hourly_request_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """On-time requests per hour, route and status (batch)."""
     requests = load_requests(spark, source_dir)
     return usage.hourly_counts(requests, req.request_status(requests, _keyed(spark, source_dir).select("_id")))
 
 
 def zero_result_searches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First-page searches with no result, and whether a normalised spelling exists."""
     keyed = _keyed(spark, source_dir)
     return usage.zero_result_searches(_served_by_tag(spark, source_dir, keyed), keyed)
 
 
 def search_page_depth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Requests, deepest page and requests past the end per searched tag."""
     keyed = _keyed(spark, source_dir)
     return usage.search_page_depth(_served_by_tag(spark, source_dir, keyed), search.tag_talk_counts(keyed))
 
 
 def search_click_through(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each search led its caller to open a returned talk within ten minutes."""
     keyed = _keyed(spark, source_dir)
     return usage.search_click_through(_served_by_tag(spark, source_dir, keyed), _successful(spark, source_dir, keyed))
 

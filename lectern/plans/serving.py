@@ -33,18 +33,22 @@ def documents_for(spark: SparkSession, source_dir: str) -> tuple[DataFrame, Data
 
 
 def parse_id_requests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The requested id of every distinct id-endpoint event."""
     return req.parse_id_requests(load_requests(spark, source_dir))
 
 
 def parse_tag_requests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tag, page, page size and offset of every distinct tag-search event."""
     return req.parse_tag_requests(load_requests(spark, source_dir))
 
 
 def request_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Status code and message of every distinct request."""
     return req.request_status(load_requests(spark, source_dir), _keyed(spark, source_dir).select("_id"))
 
 
 def serve_talk_by_id(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every id request answered: status and, when found, the recommendation document."""
     keyed, docs = documents_for(spark, source_dir)
     return srv.serve_talk_by_id(load_requests(spark, source_dir), keyed, docs)
 
@@ -59,37 +63,45 @@ def served_by_tag(requests: DataFrame, keyed: DataFrame) -> DataFrame:
 
 
 def serve_talks_by_tag(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every tag search answered: status and, when valid, the requested page of ids."""
     return served_by_tag(load_requests(spark, source_dir), _keyed(spark, source_dir))
 
 
 def quarantine_bad_requests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Requests that cannot be answered, with the reason."""
     return srv.quarantine_requests(load_requests(spark, source_dir), _keyed(spark, source_dir).select("_id"))
 
 
 def talk_cards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The client's talk cards for every successful search."""
     keyed = _keyed(spark, source_dir)
     return srv.talk_cards(served_by_tag(load_requests(spark, source_dir), keyed), keyed)
 
 
 def recommendation_cards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The client's recommendation card for every successful id request."""
     return srv.recommendation_cards(serve_talk_by_id(spark, source_dir))
 
 
 def display_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The speaker line and searched-tag label of every talk card."""
     keyed = _keyed(spark, source_dir)
     served = served_by_tag(load_requests(spark, source_dir), keyed)
     return srv.display_labels(srv.talk_cards(served, keyed), served)
 
 
 def tag_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every page of every tag's results at the client's page size."""
     return search.tag_pages(_keyed(spark, source_dir))
 
 
 def tag_talk_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Talks and pages per exact tag."""
     return search.tag_talk_counts(_keyed(spark, source_dir))
 
 
 def details_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Detail rows whose duration or publication time cannot be read, with the reason."""
     return _details_quarantine(load_inputs(spark, source_dir).details)
 
 
@@ -110,6 +122,7 @@ def split_requests(spark: SparkSession, source_dir: str, quarantine_table: str)
 
 
 def tag_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tags written in several spellings that differ only by case or surrounding space."""
     return _tag_variants(load_inputs(spark, source_dir).tags)
 
 

@@ -17,24 +17,29 @@ from lectern.session import work_path
 
 
 def build_watch_next(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Watch-next rows: enriched topic talks with the candidate list of each related target, distinct."""
     i = load_inputs(spark, source_dir)
     return rel.build_watch_next(i.talks, i.details, i.images, i.tags, i.related)
 
 
 def invert_edges(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each related target with the sorted list of talks pointing to it."""
     return rel.invert_edges(load_inputs(spark, source_dir).related)
 
 
 def watch_next_first_list(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The one watch-next row the id endpoint reads per talk: its tags and smallest list."""
     i = load_inputs(spark, source_dir)
     return rel.watch_next_first_list(i.talks, i.tags, i.related)
 
 
 def watch_next_list_sizes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """List length, distinct sources and element bound of every related target."""
     return rel.watch_next_list_sizes(load_inputs(spark, source_dir).related)
 
 
 def tag_score(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weighted topic score of every watch-next talk."""
     i = load_inputs(spark, source_dir)
     return rec.score_talks(rel.watch_next_first_list(i.talks, i.tags, i.related))
 
@@ -52,30 +57,36 @@ def recommend(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def recommendation_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The id endpoint's response document of every catalog talk."""
     keyed, _, ranked = _ranked(spark, source_dir)
     return rec.recommendation_documents(keyed, ranked)
 
 
 def top_recommendation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each talk's title and description with the link and image of its first recommendation."""
     return rec.top_recommendation(recommendation_documents(spark, source_dir))
 
 
 def dropped_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per talk with a list: listed ids, ids the catalog holds, and ids lost."""
     i = load_inputs(spark, source_dir)
     keyed = keyed_catalog(i.talks, i.details, i.images, i.tags)
     return rec.dropped_candidates(rel.watch_next_first_list(i.talks, i.tags, i.related), keyed)
 
 
 def related_degree(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Out- and in-degree over distinct edges, and whether each id is a listed talk."""
     i = load_inputs(spark, source_dir)
     return rel.related_degree(i.related, i.talks)
 
 
 def co_related_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of talks sharing related targets, with the number shared."""
     return rel.co_related_pairs(load_inputs(spark, source_dir).related)
 
 
 def reciprocal_edges(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of talks that name each other as related."""
     return rel.reciprocal_edges(load_inputs(spark, source_dir).related)
 
 
