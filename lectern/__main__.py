@@ -12,6 +12,9 @@ from __future__ import annotations
 import argparse
 import importlib
 
+from pyspark import SparkConf
+from pyspark.sql import SparkSession
+
 from lectern.session import local_session
 
 
@@ -27,7 +30,10 @@ def main(argv=None) -> None:
 
     module_name, _, function_name = args.job.rpartition(".")
     job = getattr(importlib.import_module(f"lectern.plans.{module_name}"), function_name)
-    spark = local_session(app=f"lectern {args.job}", cores=args.cores)
+    if SparkConf().contains("spark.master"):  # submitted to a cluster
+        spark = SparkSession.builder.appName(f"lectern {args.job}").config("spark.sql.session.timeZone", "UTC").getOrCreate()
+    else:
+        spark = local_session(app=f"lectern {args.job}", cores=args.cores)
     job(spark, args.source_dir).write.mode(args.mode).format(args.format).save(args.output)
 
 

@@ -78,7 +78,7 @@ def parse_id_requests(requests: DataFrame, dedupe: bool = True) -> DataFrame:
 def _paging_value(name: str, default: int) -> Column:
     """A JSON integer or a string of digits (optional leading '-') as INT; missing, null or 0 -> default."""
     kind, text = F.col(f"_t_{name}"), F.col(f"_s_{name}")
-    readable = _is_integer(kind) | ((kind == F.lit("STRING")) & text.rlike(r"^-?[0-9]+$"))
+    readable = _is_integer(kind) | ((kind == F.lit("STRING")) & text.rlike(r"^-?[0-9]+\z"))
     number = F.when(readable, text).try_cast("int")
     missing = kind.isNull() | (kind == F.lit("VOID"))
     return F.when(missing, F.lit(default)).when(number == F.lit(0), F.lit(default)).otherwise(number)

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PUBLISHED_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?Z$"
+PUBLISHED_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?Z\z"
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 
 def is_digits(c: Column) -> Column:
     """True when the text is one or more ASCII digits."""
-    return F.coalesce(c.rlike("^[0-9]+$"), F.lit(False))
+    return F.coalesce(c.rlike(r"^[0-9]+\z"), F.lit(False))
 
 
 def duration_seconds(c: Column) -> Column:

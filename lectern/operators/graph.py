@@ -8,6 +8,8 @@ one number per round, to decide whether to go on.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,7 +55,7 @@ def _small_star(e: DataFrame) -> DataFrame:
     return spokes.unionByName(centers).where(F.col("a") != F.col("b")).distinct()
 
 
-def connected_components(related: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(related: DataFrame) -> DataFrame:
     """``id, component_id, component_size`` with the smallest id of each component as its id.
 
     Alternating large-star and small-star rounds (Kiveris et al., 2014)
@@ -65,7 +67,7 @@ def connected_components(related: DataFrame, max_rounds: int = 200) -> DataFrame
     e = undirected_edges(related).checkpoint()
     ends = related.where(F.col("id").isNotNull() & F.col("related_id").isNotNull())
     nodes = ends.select("id").unionByName(ends.select(F.col("related_id").alias("id"))).distinct()
-    for _ in range(max_rounds):
+    while True:
         nxt = _small_star(_large_star(e)).checkpoint()
         moved = (
             nxt.select("a", "b", F.lit(1).alias("x"))
@@ -85,12 +87,12 @@ def connected_components(related: DataFrame, max_rounds: int = 200) -> DataFrame
 
 
 def pagerank(
-    related: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, max_rounds: int = 200,
+    related: DataFrame, damping: float = 0.85, tolerance: float = 1e-5,
 ) -> DataFrame:
     """``id, score``: PageRank with dangling nodes spreading their score evenly.
 
     Edges are distinct non-self pairs; scores start at 1/N and are iterated
-    until the total absolute change falls below ``tolerance``. Edges are
+    until no score changes by more than the share ``tolerance`` of itself. Edges are
     partitioned by source once, so each round joins the scores without
     moving the edges again.
     """
@@ -114,7 +116,7 @@ def pagerank(
     if n == 0:
         return nodes.select("id", F.lit(None).cast("double").alias("score"))
     ranks = nodes.select("id", "dangling", F.lit(1.0 / n).alias("score")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         dangling_mass = ranks.where("dangling").agg(F.coalesce(F.sum("score"), F.lit(0.0))).first()[0]
         contrib = (
             weighted.join(ranks.select(F.col("id").alias("src"), "score"), "src")
@@ -125,14 +127,14 @@ def pagerank(
         nxt = ranks.select("id", "dangling", F.col("score").alias("old")).join(contrib, "id", "left").select(
             "id", "dangling", (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("score"), "old"
         ).checkpoint()
-        delta = nxt.agg(F.sum(F.abs(F.col("score") - F.col("old")))).first()[0]
+        delta = nxt.agg(F.max(F.abs(F.col("score") - F.col("old")) / F.col("score"))).first()[0]
         ranks = nxt.drop("old")
         if delta is None or delta < tolerance:
             break
     return ranks.select("id", "score")
 
 
-def hops_from(related: DataFrame, start: str = HOME_TALK_ID, max_rounds: int = 10_000) -> DataFrame:
+def hops_from(related: DataFrame, start: str = HOME_TALK_ID) -> DataFrame:
     """``id, hops``: least number of directed related-video links from ``start``.
 
     Breadth-first: each round follows the edges out of the newest
@@ -149,7 +151,7 @@ def hops_from(related: DataFrame, start: str = HOME_TALK_ID, max_rounds: int = 1
     )
     reached = spark.range(1).select(F.lit(start).alias("id"), F.lit(0).alias("hops")).checkpoint()
     frontier = reached.select("id")
-    for k in range(1, max_rounds + 1):
+    for k in count(1):
         nxt = (
             frontier.select(F.col("id").alias("src"))
             .join(e, "src")

@@ -37,14 +37,18 @@ def late_arrivals(requests: DataFrame) -> DataFrame:
 
 
 def delay_quantiles(requests: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Approximate median and 95th percentile of arrival delay per route and day (rank error 1/accuracy)."""
+    """Approximate median and 95th percentile of arrival delay per route and day (rank error 1/accuracy).
+
+    The ranks asked for lie half a hundredth lower: the value returned is the first at or
+    past its rank, which in small groups is up to a row further.
+    """
     rows = distinct_requests(requests).select(
         "route", utc_day(F.col("received_at")).alias("day"),
         delay_seconds(F.col("logged_at"), F.col("received_at")).alias("delay"),
     )
     q = rows.groupBy("route", "day").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_requests"),
-        F.percentile_approx("delay", [0.5, 0.95], accuracy).alias("q"),
+        F.percentile_approx("delay", [0.495, 0.945], accuracy).alias("q"),
     )
     return q.select("route", "day", "n_requests", F.col("q")[0].cast("double").alias("p50_s"),
                     F.col("q")[1].cast("double").alias("p95_s"))
