@@ -67,18 +67,21 @@ def _find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         for part in text_slices(batch, limit=1 << 20):
             raw, bounds = text_bytes(part.column("text"))
-            rows, places, grams, contexts = [], [], [], []
+            rows, places, sizes, grams, contexts = [], [], [], [], []
             for i in range(part.num_rows):
                 data = raw[bounds[i] : bounds[i + 1]]
                 found, whole = anchors(data), data.tobytes()
                 rows += [i] * len(found)
                 places += found.tolist()
+                sizes += [len(data)] * len(found)
                 for p in found.tolist():
                     a, b = _surroundings(p, len(data))
                     grams.append(hashlib.blake2b(whole[p : p + GRAM], digest_size=8).digest())
                     contexts.append(hashlib.blake2b(whole[a:b] + bytes([p - a]), digest_size=8).digest())
             number = lambda digests: pa.array(np.frombuffer(b"".join(digests), "<i8"))
-            yield pa.RecordBatch.from_arrays([part.column("row").take(pa.array(rows, pa.int64())), pa.array(places, pa.int64()), number(grams), number(contexts)], ["row", "at", "gram", "context"])
+            owners = pa.array(rows, pa.int64())
+            arrays = [part.column("row").take(owners), part.column("rank").take(owners), pa.array(sizes, pa.int64()), pa.array(places, pa.int64()), number(grams), number(contexts)]
+            yield pa.RecordBatch.from_arrays(arrays, ["row", "rank", "size", "at", "gram", "context"])
 
 
 def _sort_directly(text: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -202,12 +205,11 @@ def remove_repeats(docs: DataFrame, keep: list[str]) -> DataFrame:
     """
     rank = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("rank")
     docs = written(docs.select(F.monotonically_increasing_id().alias("row"), rank, F.struct(*keep).alias("kept"), F.coalesce("text", F.lit("")).alias("text")), "repeat-texts")
-    found = written(docs.select("row", "text").mapInArrow(_find_anchors, "row long, at long, gram long, context long"), "anchors")
-    ranked = found.join(docs.select("row", "rank", F.octet_length("text").alias("size")), "row")
-    firsts = ranked.groupBy("gram", "context").agg(F.min(F.struct("rank", "row", "at")).alias("first"), F.count(F.lit(1)).alias("n"))
+    found = written(docs.select("row", "rank", "text").mapInArrow(_find_anchors, "row long, rank long, size long, at long, gram long, context long"), "anchors")
+    firsts = found.groupBy("gram", "context").agg(F.min(F.struct("rank", "row", "at")).alias("first"), F.count(F.lit(1)).alias("n"))
     firsts = written(firsts.join(firsts.groupBy("gram").agg(F.sum("n").alias("all"), F.count(F.lit(1)).alias("kinds")).where("all > 1"), "gram"), "repeated-anchors")
 
-    copies = ranked.join(firsts.where("n > 1").select("gram", "context", "first"), ["gram", "context"]).where((F.col("row") != F.col("first.row")) | (F.col("at") != F.col("first.at")))
+    copies = found.join(firsts.where("n > 1").select("gram", "context", "first"), ["gram", "context"]).where((F.col("row") != F.col("first.row")) | (F.col("at") != F.col("first.at")))
     copies = copies.select("row", F.greatest(F.lit(0), F.col("at") - (SPAN - GRAM)).alias("start"), F.least("size", F.col("at") + SPAN).cast("long").alias("end"))
 
     places = firsts.where("kinds > 1").select("first.row", F.struct("gram", "first.at").alias("place")).groupBy("row").agg(F.collect_list("place").alias("places"))
