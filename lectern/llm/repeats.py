@@ -8,20 +8,20 @@ strings hold it at the same place. So:
 1. Anchors with equal surroundings are copies of each other; all but the first
    go without a look at the text.
 2. Where one anchor has different surroundings, as at the ends of repeated
-   passages, the surroundings are brought together and suffix-sorted in two
-   stages: suffixes smaller than their successors are sorted directly, the rest
+   passages, a string that some of them share reaches GRAM bytes beyond the
+   anchor on one side at least. Surroundings that agree so far on a side are
+   brought together and suffix-sorted in two stages: suffixes smaller than their successors are sorted directly, the rest
    are induced by scanning the buckets. Neighbours with a common prefix of SPAN
    bytes are repeats.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lectern.llm.common import documents, written
@@ -32,30 +32,29 @@ GRAM = 32
 #: Surroundings that one suffix sort takes in on average.
 SORTED_TOGETHER = 10_000
 
-_BYTES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
+#: Values for the 256 bytes and for the space around a text.
+_SYMBOLS = np.random.default_rng(7).integers(1, 2**63, 257, dtype=np.uint64)
+_OUTSIDE = 256
 
 
-def _grams(data: np.ndarray) -> np.ndarray:
-    """A hash of the GRAM bytes from each position on, by doubling."""
-    h, size = _BYTES[data], 1
+def _grams(symbols: np.ndarray) -> np.ndarray:
+    """A hash of the GRAM symbols from each position on, by doubling."""
+    h, size = _SYMBOLS[symbols], 1
     while size < GRAM:
-        h = mix(h[:-size] * np.uint64(3) + h[size:]) if len(h) > size else h[:0]
+        h = mix(h[:-size] * np.uint64(3) + h[size:])
         size *= 2
     return h
 
 
-def anchors(data: np.ndarray) -> np.ndarray:
-    """Positions of the smallest gram, the leftmost of equals, of every SPAN bytes."""
-    grams, width = _grams(data), SPAN - GRAM + 1
-    if len(grams) < width:
-        return np.zeros(0, dtype=np.int64)
+def _smallest(grams: np.ndarray) -> np.ndarray:
+    """Where the smallest gram, the leftmost of equals, of the SPAN bytes from each position on is."""
     # The least of a window is that of two overlapping windows of a power of two; ties go to the left one.
-    at, size = np.arange(len(grams)), 1
+    width, at, size = SPAN - GRAM + 1, np.arange(len(grams)), 1
     while 2 * size <= width:
         at = np.where(grams[at[size:]] < grams[at[:-size]], at[size:], at[:-size])
         size *= 2
     left, right = at[: len(grams) - width + 1], at[width - size :]
-    return np.unique(np.where(grams[right] < grams[left], right, left))
+    return np.where(grams[right] < grams[left], right, left)
 
 
 def _surroundings(p: int, n: int) -> tuple[int, int]:
@@ -63,31 +62,55 @@ def _surroundings(p: int, n: int) -> tuple[int, int]:
     return max(0, p - (SPAN - GRAM)), min(n, p + SPAN)
 
 
+def _anchors(column: pa.Array) -> dict[str, np.ndarray]:
+    """Anchors of all texts; neighbours in one text with equal surroundings, as in "aaaa", are one entry.
+
+    owner is the index of the text, at the place of the first anchor of the
+    entry, second that of the next one (0 if it is alone) and end the end of the
+    last one's surroundings. sides has half a hash for each of the two grams
+    beside the anchor.
+    """
+    raw, bounds = text_bytes(column)
+    sizes, before = np.diff(bounds), SPAN - GRAM
+    starts = bounds[:-1] + np.arange(len(sizes)) * (before + SPAN) + before
+    inside = np.arange(len(raw)) - np.repeat(bounds[:-1], sizes)
+    places = inside + np.repeat(starts, sizes)
+    symbols = np.full(len(raw) + len(sizes) * (before + SPAN), _OUTSIDE)
+    symbols[places] = raw
+    grams = _grams(symbols)
+    at = np.unique(_smallest(grams)[places[inside + SPAN <= np.repeat(sizes, sizes)]])
+    context = np.zeros(len(at), dtype=np.uint64)
+    for offset in [*range(-before, SPAN - GRAM, GRAM), SPAN - GRAM]:  # these grams cover the surroundings
+        context = mix(context * np.uint64(3) + grams[at + offset])
+    sides = (grams[at - GRAM] >> np.uint64(32) << np.uint64(32)) | (grams[at + GRAM] >> np.uint64(32))
+    owner, gram = np.searchsorted(starts, at, side="right") - 1, grams[at]
+    at = at - starts[owner]
+    new = np.ones(len(at) + 1, dtype=bool)
+    new[1:-1] = (owner[1:] != owner[:-1]) | (gram[1:] != gram[:-1]) | (context[1:] != context[:-1])
+    first, last = np.flatnonzero(new[:-1]), np.flatnonzero(new[1:])
+    second = np.where(last > first, at[np.minimum(first + 1, len(at) - 1)], 0) if len(at) else at
+    end = np.minimum(sizes[owner[last]], at[last] + SPAN)
+    hashes = {name: h[first].view(np.int64) for name, h in (("gram", gram), ("context", context), ("sides", sides))}
+    return {"owner": owner[first], "at": at[first], "second": second, "end": end} | hashes
+
+
 def _find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_slices(batch, limit=1 << 20):
-            raw, bounds = text_bytes(part.column("text"))
-            rows, places, sizes, grams, contexts = [], [], [], [], []
-            for i in range(part.num_rows):
-                data = raw[bounds[i] : bounds[i + 1]]
-                found, whole = anchors(data), data.tobytes()
-                rows += [i] * len(found)
-                places += found.tolist()
-                sizes += [len(data)] * len(found)
-                for p in found.tolist():
-                    a, b = _surroundings(p, len(data))
-                    grams.append(hashlib.blake2b(whole[p : p + GRAM], digest_size=8).digest())
-                    contexts.append(hashlib.blake2b(whole[a:b] + bytes([p - a]), digest_size=8).digest())
-            number = lambda digests: pa.array(np.frombuffer(b"".join(digests), "<i8"))
-            owners = pa.array(rows, pa.int64())
-            arrays = [part.column("row").take(owners), part.column("rank").take(owners), pa.array(sizes, pa.int64()), pa.array(places, pa.int64()), number(grams), number(contexts)]
-            yield pa.RecordBatch.from_arrays(arrays, ["row", "rank", "size", "at", "gram", "context"])
+            found = _anchors(part.column("text"))
+            owner = pa.array(found.pop("owner"))
+            yield pa.RecordBatch.from_arrays([part.column("row").take(owner), part.column("rank").take(owner), *map(pa.array, found.values())], ["row", "rank", *found])
+
+
+def _words(text: np.ndarray) -> np.ndarray:
+    """The eight bytes from each position on as one number, zeros after the end."""
+    padded = np.concatenate([text, np.zeros(SPAN + 16, dtype=np.uint8)]).astype(np.uint64)
+    return sum(padded[i : len(text) + SPAN + 8 + i] << np.uint64(56 - 8 * i) for i in range(8))
 
 
 def _sort_directly(text: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """The starts in the order of the SPAN bytes from each on, eight bytes at a time within ties."""
-    padded = np.concatenate([text, np.zeros(SPAN + 16, dtype=np.uint8)]).astype(np.uint64)
-    words = sum(padded[i : len(text) + SPAN + 8 + i] << np.uint64(56 - 8 * i) for i in range(8))
+    words = _words(text)
     group, tied = np.zeros(len(starts), dtype=np.int64), np.arange(len(starts))
     starts = starts.copy()
     for depth in range(0, SPAN, 8):
@@ -140,10 +163,9 @@ def suffix_order(text: np.ndarray) -> np.ndarray:
 
 def common_prefix_reaches(text: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Whether the texts from a and from b on agree in SPAN bytes."""
-    same, left = np.ones(len(a), dtype=bool), np.arange(len(a))
-    for d in range(SPAN):
-        left = left[text[a[left] + d] == text[b[left] + d]]
-    same[:] = False
+    words, same, left = _words(text), np.zeros(len(a), dtype=bool), np.arange(len(a))
+    for d in [*range(0, SPAN - 8, 8), SPAN - 8]:
+        left = left[words[a[left] + d] == words[b[left] + d]]
     same[left] = True
     return same
 
@@ -156,18 +178,22 @@ def _repeats_among(table: pa.Table) -> pa.Table:
     owner = np.repeat(np.arange(len(texts)), sizes)
     order = suffix_order(data)
     order = order[order + SPAN <= (firsts + sizes)[owner[order]]]
-    row, start = (table.column(c).to_numpy()[owner[order]] for c in ("row", "start"))
-    rank, start = table.column("rank").to_numpy()[owner[order]], start + order - firsts[owner[order]]
     equal = np.append(False, common_prefix_reaches(data, order[:-1], order[1:])) if len(order) else np.zeros(0, dtype=bool)
-    group = np.cumsum(~equal)
+    several = equal | np.append(equal[1:], False)[: len(equal)]
+    order, group = order[several], np.cumsum(~equal)[several]
+    row, rank, start = (table.column(c).to_numpy()[owner[order]] for c in ("row", "rank", "start"))
+    start = start + order - firsts[owner[order]]
     by = np.lexsort((start, row, rank, group))
     group, row, start, rank = group[by], row[by], start[by], rank[by]
     first = np.searchsorted(group, group)
     again = (rank != rank[first]) | (row != row[first]) | (start != start[first])
-    found = np.unique(np.stack([row[again], start[again]], axis=1), axis=0)
-    breaks = np.append(True, (np.diff(found[:, 0]) != 0) | (np.diff(found[:, 1]) != 1)) if len(found) else np.zeros(0, dtype=bool)
-    last = np.append(breaks[1:], True) if len(found) else breaks
-    return pa.table({"row": found[breaks, 0], "start": found[breaks, 1], "end": found[last, 1] + SPAN})
+    row, start = row[again], start[again]
+    by = np.lexsort((start, row))
+    row, start = row[by], start[by]
+    breaks = np.ones(len(row) + 1, dtype=bool)
+    breaks[1:-1] = (np.diff(row) != 0) | (np.diff(start) > 1)
+    first, last = breaks[:-1], breaks[1:]
+    return pa.table({"row": row[first], "start": start[first], "end": start[last] + SPAN})
 
 
 def _cut_surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,8 +203,8 @@ def _cut_surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             data = r["text"].encode()
             for p in r["places"]:
                 start, end = _surroundings(p["at"], len(data))
-                out.append({"gram": p["gram"], "rank": r["rank"], "row": r["row"], "start": start, "text": data[start:end]})
-        yield pa.RecordBatch.from_pylist(out, schema=pa.schema({"gram": pa.int64(), "rank": pa.int64(), "row": pa.int64(), "start": pa.int64(), "text": pa.binary()}))
+                out.append({"side": p["side"], "rank": r["rank"], "row": r["row"], "start": start, "text": data[start:end]})
+        yield pa.RecordBatch.from_pylist(out, schema=pa.schema({"side": pa.int64(), "rank": pa.int64(), "row": pa.int64(), "start": pa.int64(), "text": pa.binary()}))
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,17 +231,24 @@ def remove_repeats(docs: DataFrame, keep: list[str]) -> DataFrame:
     """
     rank = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("rank")
     docs = written(docs.select(F.monotonically_increasing_id().alias("row"), rank, F.struct(*keep).alias("kept"), F.coalesce("text", F.lit("")).alias("text")), "repeat-texts")
-    found = written(docs.select("row", "rank", "text").mapInArrow(_find_anchors, "row long, rank long, size long, at long, gram long, context long"), "anchors")
-    firsts = found.groupBy("gram", "context").agg(F.min(F.struct("rank", "row", "at")).alias("first"), F.count(F.lit(1)).alias("n"))
-    firsts = written(firsts.join(firsts.groupBy("gram").agg(F.sum("n").alias("all"), F.count(F.lit(1)).alias("kinds")).where("all > 1"), "gram"), "repeated-anchors")
-
-    copies = found.join(firsts.where("n > 1").select("gram", "context", "first"), ["gram", "context"]).where((F.col("row") != F.col("first.row")) | (F.col("at") != F.col("first.at")))
-    copies = copies.select("row", F.greatest(F.lit(0), F.col("at") - (SPAN - GRAM)).alias("start"), F.least("size", F.col("at") + SPAN).cast("long").alias("end"))
-
-    places = firsts.where("kinds > 1").select("first.row", F.struct("gram", "first.at").alias("place")).groupBy("row").agg(F.collect_list("place").alias("places"))
-    around = docs.select("row", "rank", "text").join(places, "row").mapInArrow(_cut_surroundings, "gram long, rank long, row long, start long, text binary")
-    parts = max(1, firsts.where("kinds > 1").count() // SORTED_TOGETHER)
-    edges = around.groupBy(F.pmod("gram", F.lit(parts)).alias("part")).applyInArrow(_repeats_among, "row long, start long, end long")
+    found = docs.select("row", "rank", "text").mapInArrow(_find_anchors, "row long, rank long, at long, second long, end long, gram long, context long, sides long")
+    # Most anchors occur once; they are shuffled this one time.
+    times = F.sum(F.when(F.col("second") > 0, 2).otherwise(1)).over(Window.partitionBy("gram"))
+    found = written(found.withColumn("times", times).where("times > 1").drop("times"), "repeated-anchors")
+    firsts = written(found.groupBy("gram", "context", "sides").agg(F.min(F.struct("rank", "row", "at")).alias("first")), "first-anchors")
+
+    original = (F.col("row") == F.col("first.row")) & (F.col("at") == F.col("first.at"))
+    copies = found.join(firsts.select("gram", "context", "first"), ["gram", "context"]).where(~original | (F.col("second") > 0))
+    copies = copies.select("row", F.greatest(F.lit(0), F.when(original, F.col("second")).otherwise(F.col("at")) - (SPAN - GRAM)).alias("start"), "end")
+
+    half = F.lit(0xFFFFFFFF)
+    beside = F.array(F.xxhash64("gram", F.shiftright("sides", 32), F.lit("left")), F.xxhash64("gram", F.col("sides").bitwiseAND(half), F.lit("right")))
+    meet = firsts.select("first.row", "first.at", F.explode(beside).alias("side"))
+    meet = written(meet.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("side"))).where("n > 1").drop("n"), "meeting-anchors")
+    places = meet.groupBy("row").agg(F.collect_list(F.struct("side", "at")).alias("places"))
+    around = docs.select("row", "rank", "text").join(places, "row").mapInArrow(_cut_surroundings, "side long, rank long, row long, start long, text binary")
+    parts = max(1, meet.count() // SORTED_TOGETHER)
+    edges = around.groupBy(F.pmod("side", F.lit(parts)).alias("part")).applyInArrow(_repeats_among, "row long, start long, end long")
 
     spans = copies.unionByName(edges).groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     schema = docs.select("kept").schema.add("n_bytes", "long").add("n_removed", "long").add("n_spans", "long").add("left", "binary")
