@@ -31,19 +31,23 @@ def distinct_requests(requests: DataFrame, route: str | None = None) -> DataFram
     return rows.dropDuplicates(["request_id"])
 
 
-def _is_object(body: Column, v: Column) -> Column:
-    """A body that parsed and starts with '{' (after JSON white space) is an object."""
-    return F.coalesce(v.isNotNull() & body.rlike(r"^[ \t\n\r]*\{"), F.lit(False))
-
-
 def _with_members(rows: DataFrame, body: Column, names: list[str]) -> DataFrame:
-    """Parse ``body`` once; add ``_v``, ``_obj`` and, per member, its JSON type ``_t_<name>`` and text ``_s_<name>``."""
-    parsed = rows.withColumn("_v", F.try_parse_json(body)).withColumn("_obj", _is_object(body, F.col("_v")))
+    """Parse ``body`` once; add ``_obj`` and, per member, its JSON type ``_t_<name>`` and text ``_s_<name>``.
+
+    ``_obj`` tells whether the body is one complete JSON object. It is read
+    as the first of two list entries, so text after the object shows. Of a
+    repeated member the last one counts.
+    """
+    schema = f"array<struct<{', '.join(f'{name}: variant' for name in names)}>>"
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    parsed = rows.withColumn("_v", F.from_json(F.concat(F.lit("["), body, F.lit(",null]")), schema, strict))
+    complete = (F.size("_v") == 2) & F.get("_v", F.lit(0)).isNotNull() & F.get("_v", F.lit(1)).isNull()
+    parsed = parsed.withColumn("_obj", F.coalesce(complete, F.lit(False)))
     members = []
     for name in names:
-        member = F.variant_get(F.col("_v"), f"$.{name}", "variant")
-        members.append(F.when(F.col("_obj"), F.schema_of_variant(member)).alias(f"_t_{name}"))
-        members.append(F.when(F.col("_obj"), F.try_variant_get(F.col("_v"), f"$.{name}", "string")).alias(f"_s_{name}"))
+        member = F.when(F.col("_obj"), F.get("_v", F.lit(0)).getField(name))
+        members.append(F.schema_of_variant(member).alias(f"_t_{name}"))
+        members.append(F.try_variant_get(member, "$", "string").alias(f"_s_{name}"))
     return parsed.select("*", *members)
 
 

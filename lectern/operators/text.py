@@ -86,35 +86,40 @@ def topic_labels(keyed: DataFrame, topics: Sequence[str] = TOPICS) -> DataFrame:
     )
 
 
-def predict_topics(keyed: DataFrame, topics: Sequence[str] = TOPICS, features: int = 1 << 18) -> DataFrame:
+def _words(talks: DataFrame) -> DataFrame:
+    """The talks with one row per word of their description."""
+    words = F.explode(F.split(F.lower("description"), r"\W+")).alias("word")
+    return talks.select(*[c for c in talks.columns if c != "description"], words).where("word <> ''")
+
+
+def predict_topics(keyed: DataFrame, topics: Sequence[str] = TOPICS) -> DataFrame:
     """``_id, topics``: predicted topic tags of held-out talks (ids ending in '0').
 
-    Term counts over words seen in at least two training descriptions and
-    one multinomial naive Bayes model per topic, trained with Spark ML on
-    the other talks with a description. Held-out labels are never read.
-    The vocabulary is counted on the executors and capped at ``features``
-    terms, which bounds what the driver holds.
+    One multinomial naive Bayes model per topic, learned from the other
+    talks with a description. It uses every word that at least two of their
+    descriptions have. Word weights are a table that is joined with the
+    held-out words, so no vocabulary passes through the driver. Held-out
+    labels are never read.
     """
-    from pyspark.ml import Pipeline
-    from pyspark.ml.classification import NaiveBayes
-    from pyspark.ml.feature import CountVectorizer, RegexTokenizer
-
     labeled = topic_labels(keyed, topics)
-    train = labeled.where(~F.col("holdout"))
+    train = labeled.where(~F.col("holdout")).drop("holdout")
     held = labeled.where(F.col("holdout")).select("_id", "description")
-    featurize = Pipeline(stages=[
-        RegexTokenizer(inputCol="description", outputCol="words", pattern=r"\W+", toLowercase=True),
-        CountVectorizer(inputCol="words", outputCol="features", minDF=2.0, vocabSize=features),
-    ]).fit(train)
-    train_f = featurize.transform(train).select("features", *[f"y_{t}" for t in topics]).persist()
-    scored = featurize.transform(held).select("_id", "features")
-    for t in topics:
-        model = NaiveBayes(
-            featuresCol="features", labelCol=f"y_{t}", modelType="multinomial", smoothing=1.0,
-            predictionCol=f"yhat_{t}", probabilityCol=f"p_{t}", rawPredictionCol=f"r_{t}",
-        ).fit(train_f)
-        scored = model.transform(scored).drop(f"p_{t}", f"r_{t}")
-    chosen = F.array_sort(F.filter(
-        F.array(*[F.when(F.col(f"yhat_{t}") == 1.0, F.lit(t)) for t in topics]), lambda x: x.isNotNull()
-    ))
-    return scored.select("_id", chosen.alias("topics"))
+    positive = [F.sum(f"y_{t}").alias(f"y_{t}") for t in topics]
+    counts = _words(train).groupBy("word").agg(F.min("_id").alias("a"), F.max("_id").alias("b"), F.count(F.lit(1)).alias("n"), *positive)
+    counts = counts.where("a <> b").drop("a", "b")
+    totals = counts.agg(F.count(F.lit(1)).alias("size"), F.sum("n").alias("n"), *positive).first()
+    talks = train.agg(F.count(F.lit(1)).alias("n"), *positive).first()
+
+    def odds(yes: Column, n: Column, size: int = 0, total_yes: float = 0.0, total: int = 0) -> Column:
+        """Log of the smoothed share of a word, or of all talks, with the topic against that without it."""
+        share = (yes + 1) / (n - yes + 1)
+        return F.log(share * (total - total_yes + size) / (total_yes + size)) if size else F.log(share)
+
+    weights = counts.select("word", *[
+        odds(F.col(f"y_{t}"), F.col("n"), totals["size"], totals[f"y_{t}"] or 0.0, totals["n"] or 0).alias(f"w_{t}") for t in topics
+    ])
+    scores = _words(held).join(weights, "word").groupBy("_id").agg(*[F.sum(f"w_{t}").alias(f"w_{t}") for t in topics])
+    chosen = F.array_sort(F.filter(F.array(*[
+        F.when(F.coalesce(f"w_{t}", F.lit(0.0)) + odds(F.lit(talks[f"y_{t}"] or 0.0), F.lit(talks["n"])) > 0, F.lit(t)) for t in topics
+    ]), lambda x: x.isNotNull()))
+    return held.select("_id").join(scores, "_id", "left").select("_id", chosen.alias("topics"))

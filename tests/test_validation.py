@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from lectern.functions.requests import BY_ID, parse_id_requests
 from lectern.functions.text import PUBLISHED_PATTERN
 from lectern.operators.graph import hops_from
 
@@ -14,3 +15,18 @@ def test_a_final_line_break_is_not_part_of_a_timestamp(spark):
 def test_paths_longer_than_forty_links(spark):
     edges = spark.createDataFrame([(str(i), str(i + 1)) for i in range(45)], "id string, related_id string")
     assert hops_from(edges, "0").agg(F.max("hops")).first()[0] == 45
+
+
+def test_a_request_body_is_one_complete_object(spark):
+    # Made-up bodies with the id and the verdict they should give.
+    bodies = {
+        '{"idx":"1"}': ("1", True), ' {"idx": 7} \n': ("7", True), '{"idx":"1","idx":"2"}': ("2", True), '{"idx":"a}b]"}': ("a}b]", True),
+        '{"idx":null}': (None, True), '{"idx":0}': (None, True), "{}": (None, True),
+        '{"idx":"1"} x': (None, False), '{"idx":"1"}}': (None, False), '{"idx":"1"}]': (None, False), '{"idx":"1"},{"idx":"2"}': (None, False),
+        '{"idx":"1"': (None, False), "{'idx':'1'}": (None, False), '["1"]': (None, False), "null": (None, False), "": (None, False),
+    }
+    rows = [(i, BY_ID, body) for i, body in enumerate(bodies)]
+    table = spark.createDataFrame(rows, "request_id long, route string, body string")
+    table = table.selectExpr("*", "'9' event_idx", "timestamp'2020-01-01' received_at", "'c' client_key")
+    got = {r.request_id: (r.idx, r.parse_ok) for r in parse_id_requests(table).collect()}
+    assert [got[i] for i in range(len(rows))] == list(bodies.values())
