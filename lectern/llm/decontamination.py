@@ -68,8 +68,8 @@ def _with_context(words: Words, size: int, at: np.ndarray, keys: np.ndarray) ->
     for i, key in zip(at.tolist(), keys.view(np.int64).tolist(), strict=True):
         row = int(words.row[i])
         low, high = int(words.first[row]), int(words.first[row + 1])
-        before = words.text(max(low, i - reach), i).split()[::-1]
-        yield row, {"key": key, "size": size, "at": i - low, "before": before, "after": words.text(i, min(high, i + size)).split()}
+        before = words.texts(max(low, i - reach), i)[::-1]
+        yield row, {"key": key, "size": size, "at": i - low, "before": before, "after": words.texts(i, min(high, i + size))}
 
 
 def _scan(sizes: Callable[[int], list[int]] | list[int], known: np.ndarray | None):

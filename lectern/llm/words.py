@@ -79,9 +79,9 @@ class Words:
     hash: np.ndarray
     first: np.ndarray
 
-    def text(self, a: int, b: int) -> str:
-        """Words a to b, separated by one space."""
-        return " ".join(bytes(self.data[s:e]).decode() for s, e in zip(self.start[a:b], self.end[a:b], strict=True))
+    def texts(self, a: int, b: int) -> list[str]:
+        """Words a to b. They can hold white space beyond ASCII, such as no-break spaces."""
+        return [bytes(self.data[s:e]).decode() for s, e in zip(self.start[a:b], self.end[a:b], strict=True)]
 
 
 def words_of(column: pa.Array, table: np.ndarray) -> Words:

@@ -54,6 +54,15 @@ def test_random_texts_over_few_words(spark, tmp_path):
     assert any(r[2] for r in check(spark, str(tmp_path)))
 
 
+def test_white_space_beyond_ascii_belongs_to_words(spark, tmp_path):
+    alone = "one two three four five. \u00a0 six seven eight nine"  # ten words, one of them a no-break space
+    inside = "ten eleven «\u00a0mot\u00a0» twelve a\u3000b\u2003c thirteen"  # six words
+    items = [(1, alone), (2, f"p q r s t {inside} u v w x y")]
+    docs = [(1, f"before {alone} after"), (2, f"k l m n o {inside} f g h i j")]
+    save(spark, str(tmp_path), docs, items)
+    assert [r[1:4] for r in check(spark, str(tmp_path))] == [(12, 10, 1), (16, 0, 0)]
+
+
 def test_small_tables(spark, medium_dir):
     assert sum(r[5] for r in check(spark, medium_dir)) > 3
 
