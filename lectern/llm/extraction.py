@@ -29,6 +29,8 @@ from lectern.sources.tables import read_table
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 SILENT = set("head script style template noscript title svg iframe object textarea select button".split())
+#: Elements that can stand in a head. Any other one, or text, ends a head that has no end tag.
+IN_HEAD = set("base link meta noframes noscript script style template title".split())
 #: Names in tags, classes and ids that tell what a part of a page is. Training labels follow the innermost of them.
 CONTENT = "article main content post entry story body text".split()
 FURNITURE = (
@@ -57,7 +59,13 @@ class _Blocks(HTMLParser):
             self.blocks.append((" ".join(names for tag, names in self.open if tag not in INLINE), text))
         self.parts.clear()
 
+    def in_head(self) -> bool:
+        """Whether the innermost open element is the head."""
+        return bool(self.open) and self.open[-1][0] == "head"
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or tag not in IN_HEAD and self.in_head():
+            self.handle_endtag("head")
         if tag == "br":
             self.parts.append(" ")
         if tag not in INLINE:
@@ -93,6 +101,8 @@ class _Blocks(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if self.in_head() and data.strip():
+            self.handle_endtag("head")
         if not self.silent:
             self.parts.append(data)
 

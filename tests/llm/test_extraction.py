@@ -40,6 +40,12 @@ def test_other_layouts(model):
     assert got == [f"This is a long sentence number {i} of the story, with some words & more." for i in range(6)]
 
 
+@pytest.mark.parametrize("start", ["<body><p>", "<p>", "<b></b>", "", "</head><body><p>"])
+def test_head_without_end_tag(start):
+    head = "<html><head><meta charset=utf-8><title>Title</title><noscript><img src=x>pixel</noscript><style>p {}</style>\n"
+    assert [text for _, text in extraction.page_blocks(f"{head}{start}The story.<p>It goes on.")] == ["The story.", "It goes on."]
+
+
 def test_gradients_match_finite_differences():
     rng = np.random.default_rng(0)
     model = extraction.BlockLabeller.untrained(rng)
