@@ -13,6 +13,9 @@ strings hold it at the same place. So:
    brought together and suffix-sorted in two stages: suffixes smaller than their successors are sorted directly, the rest
    are induced by scanning the buckets. Neighbours with a common prefix of SPAN
    bytes are repeats.
+3. Where very many surroundings agree on a side, as where a common passage ends,
+   their strings are hashed instead and reduced to the first of each before they
+   are shuffled, so that no task needs all of these surroundings.
 """
 
 from __future__ import annotations
@@ -24,13 +27,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lectern.llm.common import documents, written
+from lectern.llm.common import broadcast_if_small, documents, written
 from lectern.llm.words import mix, text_bytes, text_slices
 
 SPAN = 100
 GRAM = 32
 #: Surroundings that one suffix sort takes in on average.
 SORTED_TOGETHER = 10_000
+#: Sides that more surroundings than this agree on are left out of the suffix sort.
+CROWD = 1_000
 
 #: Values for the 256 bytes and for the space around a text.
 _SYMBOLS = np.random.default_rng(7).integers(1, 2**63, 257, dtype=np.uint64)
@@ -207,6 +212,30 @@ def _cut_surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield pa.RecordBatch.from_pylist(out, schema=pa.schema({"side": pa.int64(), "rank": pa.int64(), "row": pa.int64(), "start": pa.int64(), "text": pa.binary()}))
 
 
+def _crowded_repeats(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """Byte ranges (row, start, end) of repeated strings around anchors (row, at) with a crowded side, the left (0) or the right (1) one.
+
+    Equal strings that start GRAM bytes or more before the anchor agree on the
+    left side, all others on the right one, so each side has its own strings.
+    """
+    left = F.col("right") == 0
+    low = F.greatest(F.lit(0), F.col("at") - F.when(left, SPAN - GRAM).otherwise(GRAM - 1)).alias("low")
+    high = F.least(F.when(left, F.col("at") - GRAM).otherwise(F.col("at")), F.octet_length("text") - SPAN).alias("high")
+    around = docs.select("row", "rank", "text").join(broadcast_if_small(places.select("row", "at", "right")), "row")
+    around = around.select("row", "rank", "at", low, high, F.col("text").cast("binary").alias("data")).where("low <= high")
+    around = around.withColumn("data", F.expr(f"substring(data, int(low + 1), int(high - low + {SPAN}))"))
+    around = written(around, "crowded-surroundings")
+
+    strings = around.select("row", "rank", "at", "low", "data", F.explode(F.sequence("low", "high")).alias("start"))
+    string = F.expr(f"substring(data, int(start - low + 1), {SPAN})")
+    strings = strings.select("row", "rank", "at", "start", F.xxhash64(string).alias("hash"), F.xxhash64(F.lit(1), string).alias("more"))
+    firsts = strings.groupBy("hash", "more").agg(F.min(F.struct("rank", "row", "start")).alias("first"), F.count(F.lit(1)).alias("n"))
+    firsts = written(firsts.where("n > 1").select("hash", "more", "first"), "crowded-strings")
+    again = strings.join(broadcast_if_small(firsts), ["hash", "more"]).where((F.col("row") != F.col("first.row")) | (F.col("start") != F.col("first.start")))
+    # All of these strings hold the anchor, so together they are one range.
+    return again.groupBy("row", "at").agg(F.min("start").alias("start"), (F.max("start") + SPAN).alias("end")).drop("at")
+
+
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for b in batches:
         out = []
@@ -243,12 +272,15 @@ def remove_repeats(docs: DataFrame, keep: list[str]) -> DataFrame:
 
     half = F.lit(0xFFFFFFFF)
     beside = F.array(F.xxhash64("gram", F.shiftright("sides", 32), F.lit("left")), F.xxhash64("gram", F.col("sides").bitwiseAND(half), F.lit("right")))
-    meet = firsts.select("first.row", "first.at", F.explode(beside).alias("side"))
-    meet = written(meet.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("side"))).where("n > 1").drop("n"), "meeting-anchors")
-    places = meet.groupBy("row").agg(F.collect_list(F.struct("side", "at")).alias("places"))
+    meet = firsts.select("first.row", "first.at", F.posexplode(beside).alias("right", "side"))
+    meet = written(meet.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("side"))).where("n > 1"), "meeting-anchors")
+    few, crowded = meet.where(F.col("n") <= CROWD), meet.where(F.col("n") > CROWD)
+    places = few.groupBy("row").agg(F.collect_list(F.struct("side", "at")).alias("places"))
     around = docs.select("row", "rank", "text").join(places, "row").mapInArrow(_cut_surroundings, "side long, rank long, row long, start long, text binary")
-    parts = max(1, meet.count() // SORTED_TOGETHER)
+    parts = max(1, few.count() // SORTED_TOGETHER)
     edges = around.groupBy(F.pmod("side", F.lit(parts)).alias("part")).applyInArrow(_repeats_among, "row long, start long, end long")
+    if not crowded.isEmpty():
+        edges = edges.unionByName(_crowded_repeats(docs, crowded))
 
     spans = copies.unionByName(edges).groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     schema = docs.select("kept").schema.add("n_bytes", "long").add("n_removed", "long").add("n_spans", "long").add("left", "binary")

@@ -4,6 +4,7 @@ import hashlib
 import random
 
 import numpy as np
+import pytest
 
 from lectern.llm import repeats
 
@@ -32,7 +33,9 @@ def test_suffix_order():
         assert pieces == sorted(pieces)
 
 
-def test_random_documents(spark, tmp_path):
+@pytest.mark.parametrize("crowd", [1_000, 1])
+def test_random_documents(spark, tmp_path, monkeypatch, crowd):
+    monkeypatch.setattr(repeats, "CROWD", crowd)
     rng = random.Random(9)
     text = lambda n: "".join(rng.choice("abcdé ") for _ in range(n))
     shared = [text(n) for n in (70, 99, 100, 101, 140, 400)]
@@ -44,6 +47,22 @@ def test_random_documents(spark, tmp_path):
     assert repeats.remove_repeats(table.limit(0), ["doc_id"]).count() == 0
 
 
+def test_common_passage_is_not_sorted_by_one_task(spark, tmp_path, monkeypatch):
+    rng = random.Random(4)
+    text = lambda n: "".join(rng.choice("abcdé ") for _ in range(n))
+    passage = text(300)
+    docs = [(i, text(110) + passage + text(110)) for i in range(1_200)]
+    spark.createDataFrame(docs, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    sort = repeats._repeats_among
+
+    def sort_few(table):
+        assert np.unique(table.column("side").to_numpy(), return_counts=True)[1].max() <= 1_000
+        return sort(table)
+
+    monkeypatch.setattr(repeats, "_repeats_among", sort_few)
+    assert sorted(map(tuple, repeats.documents_without_repeats(spark, str(tmp_path)).collect()), key=str) == brute_force(docs)
+
+
 def test_small_tables(spark, medium_dir):
     docs = [(r.doc_id, r.text) for r in spark.read.parquet(f"{medium_dir}/documents.parquet").collect()]
     assert sorted(map(tuple, repeats.documents_without_repeats(spark, medium_dir).collect()), key=str) == brute_force(docs)
