@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -27,6 +28,7 @@ CAPACITY = 1024
 END_ID = 2
 #: How the vocabulary's texts are split before byte pairs are merged.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+WIDE_SPACE = re.compile(r"[^\S\x00-\x7F]")
 #: Words whose ids a worker remembers before it starts over.
 REMEMBERED = 500_000
 
@@ -47,10 +49,11 @@ class _WordIds(dict):
 class TokenIds:
     """Ids of the byte-level vocabulary in ``folder`` (``byte_bpe_50k``), as bytes.
 
-    A single space always starts a new word of this vocabulary, so texts are
-    encoded word by word and repeated words only once. Texts with runs of
-    spaces are encoded whole, and those that spell a special token go to the
-    tokenizer itself.
+    A space between other ASCII characters always starts a new word of this
+    vocabulary, so texts are encoded word by word and repeated words only
+    once. Texts with runs of spaces or with white space beyond ASCII, such as
+    no-break spaces, are encoded whole, and those that spell a special token
+    go to the tokenizer itself.
     """
 
     def __init__(self, folder: str) -> None:
@@ -60,14 +63,18 @@ class TokenIds:
         self.tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as f:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
-        self.encode = tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+            self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
+        self.encode = tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=self.ranks, special_tokens={}).encode_ordinary
         self.first, self.later = _WordIds(self.encode, ""), _WordIds(self.encode, " ")
 
     def __call__(self, text: str) -> bytes:
         if any(s in text for s in self.special):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        if "  " in text:
+        return self.plain(text)
+
+    def plain(self, text: str) -> bytes:
+        """The ids of a text in which special tokens are ordinary text."""
+        if "  " in text or not text.isascii() and WIDE_SPACE.search(text):
             return np.array(self.encode(text), dtype="<u4").tobytes()
         first, *later = text.split(" ")
         return self.first[first] + b"".join(map(self.later.__getitem__, later))

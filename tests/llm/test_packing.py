@@ -56,6 +56,7 @@ def test_odd_texts(spark):
     rng = random.Random(3)
     texts = [None, "", " ", "  a  b ", "a \n b\t c", "x  y  z", "<|endoftext|> a", "it's 12 3a!", "é" * 5000, "a" * 9000, "a b " * 3000]
     texts += ["".join(rng.choice(" \n\tab1é'!_　") for _ in range(60)) for _ in range(300)]
+    texts += ["x \u00a0 \u00a0 y", "\u00a0 \u00a0", *("".join(rng.choice(" \n\u00a0\u2003a") for _ in range(9)) for _ in range(500))]
     docs = [*enumerate(texts), (None, "no id")]
     table = spark.createDataFrame(docs, "doc_id long, text string").selectExpr("*", "'x' length", "1 task")
     check(docs, packing.pack(table, FOLDER, with_ids=True).collect())
