@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lectern import DEFAULT_PAGE, DEFAULT_PAGE_SIZE
+from lectern.functions.payloads import encode_json
 
 BY_ID = "/talk/by-id"
 BY_TAG = "/talks/by-tag"
@@ -80,12 +81,17 @@ def parse_id_requests(requests: DataFrame, dedupe: bool = True) -> DataFrame:
 
 
 def _paging_value(name: str, default: int) -> Column:
-    """A JSON integer or a string of digits (optional leading '-') as INT; missing, null or 0 -> default."""
+    """A JSON integer or a string of digits (optional leading '-') as INT.
+
+    A missing member, null, ``false``, ``""`` and the number 0 give the default. The string ``"0"`` is a value.
+    """
     kind, text = F.col(f"_t_{name}"), F.col(f"_s_{name}")
-    readable = _is_integer(kind) | ((kind == F.lit("STRING")) & text.rlike(r"^-?[0-9]+\z"))
-    number = F.when(readable, text).try_cast("int")
-    missing = kind.isNull() | (kind == F.lit("VOID"))
-    return F.when(missing, F.lit(default)).when(number == F.lit(0), F.lit(default)).otherwise(number)
+    is_text = kind == F.lit("STRING")
+    readable = _is_integer(kind) | (is_text & text.rlike(r"^-?[0-9]+\z"))
+    no_value = is_text & (text == F.lit("")) | (kind == F.lit("BOOLEAN")) & (text == F.lit("false"))
+    zero = ~is_text & (text.try_cast("double") == 0.0)
+    missing = kind.isNull() | (kind == F.lit("VOID")) | F.coalesce(no_value | zero, F.lit(False))
+    return F.when(missing, F.lit(default)).when(readable, text.try_cast("int"))
 
 
 def parse_tag_requests(requests: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -173,6 +179,19 @@ def request_status(
     return by_id.unionByName(by_tag)
 
 
+def replay_requests(requests: DataFrame) -> DataFrame:
+    """``request_id, received_at, route, body``: canonical bodies of the distinct requests that can be answered.
+
+    Defaults are filled in and members that the endpoints ignore are left
+    out, so parsing these bodies gives the values of the original ones.
+    """
+    by_id = parse_id_requests(requests).where(F.col("parse_ok") & F.col("idx").isNotNull())
+    by_tag = parse_tag_requests(requests).where(F.col("paging_ok") & F.col("tag").isNotNull())
+    return by_id.select("request_id", "received_at", F.lit(BY_ID).alias("route"), encode_json("idx").alias("body")).unionByName(
+        by_tag.select("request_id", "received_at", F.lit(BY_TAG).alias("route"), encode_json("tag", "page", "doc_per_page").alias("body"))
+    )
+
+
 def quarantine_reason() -> Column:
     """Why a request with status 500 cannot be answered."""
     return (

@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lectern.session import work_table
+
 
 def key_not_null(key: str) -> Column:
     return F.col(key).isNotNull()
@@ -133,7 +135,7 @@ def number_within(
             T.StructField(seq, T.LongType(), False),
         ]
     )
-    numbered = ranged.mapInPandas(_run_numbering(group_cols, pos, pid, seq), schema).persist()
+    numbered = work_table(ranged.mapInPandas(_run_numbering(group_cols, pos, pid, seq), schema), "numbered-rows")
 
     # Per partition: the group it starts with, and the group and run length it ends with.
     ends = numbered.groupBy(pid).agg(

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lectern.session import work_table
+
 SESSION_GAP_S = 30 * 60
 
 
@@ -86,7 +88,7 @@ def assign_sessions(events: DataFrame, key_col: str, time_col: str, tiebreak: st
             T.StructField("_start", T.LongType(), False),
         ]
     )
-    marked = ranged.mapInPandas(_mark_sessions(key_col, "_t", gap_us), schema).persist()
+    marked = work_table(ranged.mapInPandas(_mark_sessions(key_col, "_t", gap_us), schema), "marked-sessions")
 
     ends = marked.groupBy("_pid").agg(
         F.min_by(F.struct(F.col(key_col).alias("k"), F.col("_t").alias("t")), F.col("_seq")).alias("f"),

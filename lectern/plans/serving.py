@@ -67,6 +67,11 @@ def serve_talks_by_tag(spark: SparkSession, source_dir: str) -> DataFrame:
     return served_by_tag(load_requests(spark, source_dir), _keyed(spark, source_dir))
 
 
+def replay_requests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The requests that can be answered, with bodies as the client would write them."""
+    return req.replay_requests(load_requests(spark, source_dir))
+
+
 def quarantine_bad_requests(spark: SparkSession, source_dir: str) -> DataFrame:
     """Requests that cannot be answered, with the reason."""
     return srv.quarantine_requests(load_requests(spark, source_dir), _keyed(spark, source_dir).select("_id"))
@@ -169,14 +174,16 @@ tag_members AS (
 tag_numbers AS (
   SELECT request_id, received_at, client_key, parse_ok, tag,
     CASE WHEN NOT parse_ok THEN NULL
-         WHEN page_t IS NULL OR page_t = 'NULL' THEN 1
+         WHEN page_t IS NULL OR page_t = 'NULL' OR (page_t = 'VARCHAR' AND page_s = '') OR (page_t = 'BOOLEAN' AND page_s = 'false') THEN 1
+         WHEN page_t <> 'VARCHAR' AND TRY_CAST(page_s AS DOUBLE) = 0 THEN 1
          WHEN page_t IN ('BIGINT', 'UBIGINT') OR (page_t = 'VARCHAR' AND regexp_full_match(page_s, '-?[0-9]+'))
-           THEN CASE WHEN TRY_CAST(page_s AS INTEGER) = 0 THEN 1 ELSE TRY_CAST(page_s AS INTEGER) END
+           THEN TRY_CAST(page_s AS INTEGER)
     END AS page,
     CASE WHEN NOT parse_ok THEN NULL
-         WHEN size_t IS NULL OR size_t = 'NULL' THEN 10
+         WHEN size_t IS NULL OR size_t = 'NULL' OR (size_t = 'VARCHAR' AND size_s = '') OR (size_t = 'BOOLEAN' AND size_s = 'false') THEN 10
+         WHEN size_t <> 'VARCHAR' AND TRY_CAST(size_s AS DOUBLE) = 0 THEN 10
          WHEN size_t IN ('BIGINT', 'UBIGINT') OR (size_t = 'VARCHAR' AND regexp_full_match(size_s, '-?[0-9]+'))
-           THEN CASE WHEN TRY_CAST(size_s AS INTEGER) = 0 THEN 10 ELSE TRY_CAST(size_s AS INTEGER) END
+           THEN TRY_CAST(size_s AS INTEGER)
     END AS doc_per_page
   FROM tag_members
 ),
@@ -339,3 +346,10 @@ spellings AS (SELECT normalized, count(DISTINCT tag) AS k FROM named GROUP BY no
 SELECT n.normalized, list_sort(list(DISTINCT n.tag)) AS variants, count(*)::BIGINT AS n_rows,
        count(DISTINCT n.id)::BIGINT AS n_talks
 FROM named n JOIN spellings s USING (normalized) WHERE s.k >= 2 GROUP BY n.normalized"""
+
+REPLAY_REQUESTS_SQL = "WITH " + ID_REQUESTS_CTE + "," + TAG_REQUESTS_CTE + """
+SELECT request_id, received_at, '/talk/by-id' AS route, to_json(struct_pack(idx := idx))::VARCHAR AS body
+FROM id_parsed WHERE parse_ok AND idx IS NOT NULL
+UNION ALL
+SELECT request_id, received_at, '/talks/by-tag', to_json(struct_pack(tag := tag, page := page, doc_per_page := doc_per_page))::VARCHAR
+FROM tag_parsed WHERE paging_ok AND tag IS NOT NULL"""

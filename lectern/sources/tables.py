@@ -19,6 +19,7 @@ IMAGE_COLUMNS = ("id", "url")
 TAG_COLUMNS = ("id", "tag")
 EDGE_COLUMNS = ("id", "related_id")
 REQUEST_COLUMNS = ("request_id", "received_at", "logged_at", "route", "client_key", "body", "event_idx")
+RESPONSE_COLUMNS = ("request_id", "sent_at", "response_bytes")
 CATALOG_COLUMNS = (
     "_id", "slug", "speakers", "title", "url", "description", "duration", "publishedAt", "image_url", "tags",
 )
@@ -64,6 +65,11 @@ def load_requests(spark: SparkSession, source_dir: str, fmt: str = "parquet") ->
     return read_table(spark, source_dir, "api_requests", fmt).select(*REQUEST_COLUMNS)
 
 
+def load_responses(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:
+    """The log of the endpoints' answers."""
+    return read_table(spark, source_dir, "api_responses", fmt).select(*RESPONSE_COLUMNS)
+
+
 def load_stored_catalog(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:
     """The keyed document store as it was before this run."""
     return read_table(spark, source_dir, "stored_catalog", fmt).select(*CATALOG_COLUMNS)

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("talks", "talk_details", "talk_images", "talk_tags", "related_videos", "api_requests", "stored_catalog")
+TABLES = ("talks", "talk_details", "talk_images", "talk_tags", "related_videos", "api_requests", "api_responses", "stored_catalog")
 
 
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
