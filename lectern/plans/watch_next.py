@@ -92,15 +92,15 @@ def reciprocal_edges(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def refresh_watch_next_from_csv(
     spark: SparkSession, talks_csv: str, details_csv: str, images_csv: str, tags_csv: str, related_csv: str,
-    target_root: str, mode: str = "overwrite",
+    target_root: str, mode: str = "overwrite", multi_line: bool = False,
 ) -> str:
     """The whole watch-next job over raw CSV exports; returns the written version or segment."""
     rows = rel.build_watch_next(
-        read_quoted_csv(spark, talks_csv, TALK_COLUMNS),
-        read_quoted_csv(spark, details_csv, DETAIL_COLUMNS),
-        read_quoted_csv(spark, images_csv, IMAGE_COLUMNS),
-        read_plain_csv(spark, tags_csv, TAG_COLUMNS),
-        read_quoted_csv(spark, related_csv, EDGE_COLUMNS),
+        read_quoted_csv(spark, talks_csv, TALK_COLUMNS, multi_line),
+        read_quoted_csv(spark, details_csv, DETAIL_COLUMNS, multi_line),
+        read_quoted_csv(spark, images_csv, IMAGE_COLUMNS, multi_line),
+        read_plain_csv(spark, tags_csv, TAG_COLUMNS, multi_line),
+        read_quoted_csv(spark, related_csv, EDGE_COLUMNS, multi_line),
     )
     return documents.write_unkeyed_documents(spark, rows, target_root, mode=mode)
 
