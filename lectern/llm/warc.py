@@ -179,6 +179,8 @@ def normalise_archives(captures: DataFrame, source: str, target: str, order: Col
     # An archive has a bounded size, and so has its list of revisits.
     revisits = again.groupBy("file").agg(F.collect_list(F.struct("nth", F.coalesce("first.key", F.lit("")).alias("original"))).alias("revisits"))
     files = captures.select("file").distinct().join(revisits, "file", "left")
+    # The list of archives is short, but each of them is work for a task of its own.
+    files = files.repartition(max(1, captures.select("file").distinct().count()))
     return written(files.mapInArrow(_normalise(source, target), "archive string"), "archives")
 
 
