@@ -39,6 +39,8 @@ FURNITURE = (
 ).split()
 
 PATH_SLOTS, WORD_SLOTS, HIDDEN = 192, 64, 16
+#: Elements without a needed end tag, and what they stand in.
+HOLDERS = {"li": ("ul", "ol"), "td": ("table",), "th": ("table",), "tr": ("table",), "dt": ("dl",), "dd": ("dl",), "option": ("select",)}
 SAMPLE_PAGES = 300
 #: Blocks of a page that training looks at.
 SAMPLE_BLOCKS = 60
@@ -63,6 +65,13 @@ class _Blocks(HTMLParser):
         """Whether the innermost open element is the head."""
         return bool(self.open) and self.open[-1][0] == "head"
 
+    def ends_last(self, tag: str) -> bool:
+        """Whether this start tag ends an open element of its kind, which needs no end tag. One outside a nested list or table stays open."""
+        if tag == "p":
+            return any(t == "p" for t, _ in self.open[-3:])
+        around = (t for t, _ in reversed(self.open) if t == tag or t in HOLDERS.get(tag, ()))
+        return tag in HOLDERS and next(around, None) == tag
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "body" or tag not in IN_HEAD and self.in_head():
             self.handle_endtag("head")
@@ -70,7 +79,7 @@ class _Blocks(HTMLParser):
             self.parts.append(" ")
         if tag not in INLINE:
             self.end_block()
-            if tag in ("p", "li", "td", "th", "tr", "dt", "dd", "option") and any(t == tag for t, _ in self.open[-3:]):
+            if self.ends_last(tag):
                 self.close(tag)
         if tag not in VOID:
             names = re.findall("[a-z]+", " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower())
@@ -283,5 +292,7 @@ def extract_text(pages: DataFrame, model: BlockLabeller) -> DataFrame:
 def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The main text of every page, with its length in characters."""
     pages = read_table(spark, source_dir, "pages")
-    sample = pages.where(F.length("html") < 100_000).orderBy(F.xxhash64("page_id", "html")).limit(SAMPLE_PAGES).select("html").collect()
+    drawn = pages.where(F.length("html") < 100_000).select(F.xxhash64("page_id", "html").alias("draw"), "html")
+    picked = drawn.select("draw").distinct().orderBy("draw").limit(SAMPLE_PAGES)  # numbers only, then these pages alone
+    sample = sorted(drawn.join(F.broadcast(picked), "draw").dropDuplicates(["draw"]).collect())
     return extract_text(pages, train_labeller([r.html for r in sample])).withColumn("n_chars", F.length("text").cast("long"))

@@ -74,3 +74,12 @@ def test_small_tables_and_odd_pages(spark, medium_dir, tmp_path):
     spark.createDataFrame(rows, "page_id long, url string, html string").selectExpr("*", "'x' text").write.parquet(f"{tmp_path}/pages.parquet")
     got = extraction.page_texts(spark, str(tmp_path)).collect()
     assert len(got) == 5 and all(r.text is not None and r.n_chars == len(r.text) for r in got)
+
+
+def test_nested_lists_and_tables_keep_what_they_stand_in():
+    page = '<ul class="story"><li>one<ul class="comments"><li>reply<li>again</ul><li>two</ul><table class="data"><tr><td>a<table class="inner"><tr><td>b<td>c</table><td>d<tr><td>e</table>'
+    paths = {text: set(path.split()) for path, text in extraction.page_blocks(page)}
+    assert all("story" in paths[t] for t in ("one", "reply", "again", "two"))
+    assert [t for t in paths if "comments" in paths[t]] == ["reply", "again"]
+    assert [t for t in paths if "data" in paths[t]] == ["a", "b", "c", "d", "e"]
+    assert [t for t in paths if "inner" in paths[t]] == ["b", "c"]
