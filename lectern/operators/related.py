@@ -111,35 +111,46 @@ def topic_tag_lists(talks: DataFrame, tags: DataFrame, topics: Sequence[str] = T
     return lists.join(listed, "id", "left_semi").select(F.col("id").alias("video_id"), "tags")
 
 
-def watch_next_first_list(
-    talks: DataFrame,
-    tags: DataFrame,
-    related: DataFrame,
-    topics: Sequence[str] = TOPICS,
-) -> DataFrame:
-    """``video_id, tags, related_videos_id_list``: the row the id endpoint reads per talk.
+def first_lists(tag_lists: DataFrame, related: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """``video_id, tags`` with the smallest candidate list of each talk as ``related_videos_id_list``.
 
-    The list is the smallest of the talk's watch-next lists (element by
-    element, a prefix first, null last). Lists are compared through their
-    rank in a global sort of the distinct lists, so only the chosen list
-    is ever attached to a talk. Tags are the same on all watch-next rows of
-    a talk, so they are taken from the tag lists directly.
+    Lists are compared element by element, a prefix first, null last, through
+    their rank in a global sort of the distinct lists, so only the chosen list
+    is ever attached to a talk. With ``wanted`` (``_id``), only those talks get
+    a list; the others stay for their tags, which score them as candidates.
     """
-    per_talk = topic_tag_lists(talks, tags, topics)
+    ids = tag_lists.select("video_id")
+    if wanted is not None:
+        ids = ids.join(wanted.select(F.col("_id").alias("video_id")), "video_id", "left_semi")
     target_lists, lists = canonical_lists(related)
-    ids = talk_list_ids(per_talk.select("video_id"), related, target_lists)
     best = (
-        ids.join(rank_lists(lists).select("list_id", "list_rank"), "list_id", "inner")
+        talk_list_ids(ids, related, target_lists)
+        .join(rank_lists(lists).select("list_id", "list_rank"), "list_id", "inner")
         .groupBy("video_id")
         .agg(F.min_by("list_id", "list_rank").alias("list_id"))
     )
     return (
-        per_talk.join(best, "video_id", "left")
+        tag_lists.join(best, "video_id", "left")
         .join(lists, "list_id", "left")
         .select("video_id", "tags", "related_videos_id_list")
     )
 
 
+def watch_next_first_list(
+    talks: DataFrame,
+    tags: DataFrame,
+    related: DataFrame,
+    topics: Sequence[str] = TOPICS,
+    wanted: DataFrame | None = None,
+) -> DataFrame:
+    """``video_id, tags, related_videos_id_list``: the row the id endpoint reads per talk.
+
+    The list is the smallest of the talk's watch-next lists. Tags are the same
+    on all watch-next rows of a talk, so they are taken from the tag lists directly.
+    """
+    return first_lists(topic_tag_lists(talks, tags, topics), related, wanted)
+
+
 def watch_next_list_sizes(related: DataFrame) -> DataFrame:
     """Per non-null target: list length, distinct sources, and the quadratic element bound."""
     return (

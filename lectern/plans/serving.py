@@ -24,12 +24,18 @@ def _keyed(spark: SparkSession, source_dir: str) -> DataFrame:
     return keyed_catalog(i.talks, i.details, i.images, i.tags)
 
 
-def documents_for(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The keyed catalog and the recommendation document of every catalog talk."""
+def documents_for(spark: SparkSession, source_dir: str, wanted: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """The keyed catalog and the recommendation document of every catalog talk, or of the ``wanted`` ones (``_id``)."""
     i = load_inputs(spark, source_dir)
     keyed = keyed_catalog(i.talks, i.details, i.images, i.tags)
-    ranked = rec.recommend(rel.watch_next_first_list(i.talks, i.tags, i.related), keyed)
-    return keyed, rec.recommendation_documents(keyed, ranked)
+    ranked = rec.recommend(rel.watch_next_first_list(i.talks, i.tags, i.related, wanted=wanted), keyed)
+    shown = keyed if wanted is None else keyed.join(wanted, "_id", "left_semi")
+    return keyed, rec.recommendation_documents(shown, ranked)
+
+
+def requested_ids(requests: DataFrame) -> DataFrame:
+    """``_id``: every talk id that the log asks for."""
+    return req.parse_id_requests(requests).where("idx is not null").select(F.col("idx").alias("_id")).distinct()
 
 
 def parse_id_requests(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -49,8 +55,9 @@ def request_status(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def serve_talk_by_id(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every id request answered: status and, when found, the recommendation document."""
-    keyed, docs = documents_for(spark, source_dir)
-    return srv.serve_talk_by_id(load_requests(spark, source_dir), keyed, docs)
+    requests = load_requests(spark, source_dir)
+    keyed, docs = documents_for(spark, source_dir, requested_ids(requests))
+    return srv.serve_talk_by_id(requests, keyed, docs)
 
 
 def _search_index(keyed: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -321,8 +328,8 @@ FROM by_id WHERE status_code = 200"""
 
 def endpoint_responses(spark: SparkSession, source_dir: str) -> DataFrame:
     """The response envelope (status and JSON or text body) of every distinct request."""
-    keyed, docs = documents_for(spark, source_dir)
     requests = load_requests(spark, source_dir)
+    keyed, docs = documents_for(spark, source_dir, requested_ids(requests))
     return srv.response_envelopes(srv.serve_talk_by_id(requests, keyed, docs), served_by_tag(requests, keyed), keyed)
 
 
