@@ -58,15 +58,13 @@ BEFORE = 24
 
 
 def _found(kind: str) -> str:
-    """SQL for the spans of one kind, from the matches and the gaps between them."""
+    """SQL for the spans of one kind, from the matches, their ends and the characters before each."""
     votes = ", ".join(
         f"{f'if({table[kind]}, 1, -1)' if kind in table else '0'} as {name}" for name, table in (("format", FORMAT), ("gazetteer", GAZETTEER))
     )
-    before = f"lower(substring(text, greatest(1, start + 1 - {BEFORE}), least(start, {BEFORE})))"
-    context = f"case when {before} rlike '{NOT_PERSONAL}' then -1 when {before} rlike '{CONTEXT[kind]}' then 1 else 0 end as context"
-    spans = f"""aggregate(sequence(0, size({kind}) - 1), struct(0 as at, cast(array() as array<struct<start: int, end: int, hit: string>>) as out),
-        (s, i) -> struct(s.at + length({kind}_gaps[i]) + length({kind}[i]) as at, concat(s.out, array(struct(
-            s.at + length({kind}_gaps[i]) as start, s.at + length({kind}_gaps[i]) + length({kind}[i]) as end, {kind}[i] as hit))) as out), s -> s.out)"""
+    context = f"case when lower(before) rlike '{NOT_PERSONAL}' then -1 when lower(before) rlike '{CONTEXT[kind]}' then 1 else 0 end as context"
+    span = f"struct(m.{kind}_end - length(m.{kind}) as start, m.{kind}_end as end, m.{kind} as hit, m.{kind}_before as before)"
+    spans = f"transform(arrays_zip({kind}, {kind}_end, {kind}_before), m -> {span})"
     fields = f"'{kind}' as kind, m.start as start, m.end as end, {_of_span(votes)}, {_of_span(context)}, least(7, length(m.hit) div 5) as size"
     return f"if(size({kind}) = 0, cast(array() as {_SPANS}), transform(filter({spans}, m -> {_of_span(CHECKS.get(kind, 'true'))}), m -> struct({fields})))"
 
@@ -75,16 +73,36 @@ _SPANS = "array<struct<kind: string, start: int, end: int, format: int, gazettee
 
 
 def _of_span(sql: str) -> str:
-    """The expression with ``hit`` and ``start`` taken from the span m."""
-    return re.sub(r"(?<![\w.'])(hit|start)(?![\w'])", r"m.\1", sql)
+    """The expression with ``hit`` and ``before`` taken from the span m."""
+    return re.sub(r"(?<![\w.'])(hit|before)(?![\w'])", r"m.\1", sql)
+
+
+#: Where each match ends, from the lengths of matches and gaps. A fold copies what it has gathered at every step, so
+#: sums run within blocks as long as the root of the number of matches, then over the blocks.
+ENDS = {
+    "length": "zip_with({k}, slice({k}_gaps, 1, size({k})), (hit, gap) -> length(gap) + length(hit))",
+    "sums": """transform(sequence(0, greatest(0, size({k}_length) - 1), greatest(1, int(sqrt(size({k}_length))))), at -> aggregate(
+        slice({k}_length, at + 1, greatest(1, int(sqrt(size({k}))))), array(0), (sums, n) -> concat(sums, array(element_at(sums, -1) + n))))""",
+    "end": """flatten(zip_with({k}_sums, slice(aggregate({k}_sums, array(0), (sums, block) -> concat(sums, array(element_at(sums, -1) + element_at(block, -1)))),
+        1, size({k}_sums)), (block, earlier) -> transform(slice(block, 2, size(block) - 1), n -> n + earlier)))""",
+}
 
 
 def find_candidates(docs: DataFrame, keep: list[str]) -> DataFrame:
     """``kept`` (a struct of the columns in ``keep``) and ``found``: all candidate spans with their votes, by kind and start."""
     text = docs.select(F.struct(*keep).alias("kept"), F.coalesce("text", F.lit("")).alias("text"))
     hits = text.select("kept", "text", *[F.regexp_extract_all("text", F.lit(p), F.lit(0)).alias(k) for k, p in PATTERNS.items()])
-    gaps = hits.select("*", *[F.when(F.size(k) > 0, F.split("text", p, -1)).alias(f"{k}_gaps") for k, p in PATTERNS.items()])
-    return gaps.select("kept", F.concat(*[F.expr(_found(k)) for k in PATTERNS]).alias("found"))
+    none = F.array(F.lit(""))
+    found = hits.select("kept", *PATTERNS, *[F.when(F.size(k) > 0, F.split("text", p, -1)).otherwise(none).alias(f"{k}_gaps") for k, p in PATTERNS.items()])
+    # The last match and the gap before each one, then twice as many each time: eight are longer than BEFORE.
+    last = "zip_with(slice(concat(array(''), {k}), 1, size({k})), slice({k}_gaps, 1, size({k})), (hit, gap) -> right(concat(hit, gap), {n}))"
+    found = found.withColumns({f"{k}_before": F.expr(last.format(k=k, n=BEFORE)) for k in PATTERNS})
+    more = "zip_with(slice(concat(array_repeat('', {by}), {k}_before), 1, size({k})), {k}_before, (earlier, near) -> right(concat(earlier, near), {n}))"
+    for by in (1, 2, 4):
+        found = found.withColumns({f"{k}_before": F.expr(more.format(k=k, n=BEFORE, by=by)) for k in PATTERNS})
+    for part, sql in ENDS.items():
+        found = found.withColumns({f"{k}_{part}": F.expr(sql.format(k=k)) for k in PATTERNS})
+    return found.select("kept", F.concat(*[F.expr(_found(k)) for k in PATTERNS]).alias("found"))
 
 
 VOTES = ["format", "gazetteer", "context"]
