@@ -145,15 +145,16 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def _lstm(z: np.ndarray, u: np.ndarray) -> tuple[np.ndarray, list]:
-    """Hidden states (time, page, unit) from gate inputs, and what the backward pass needs."""
+def _lstm(z: np.ndarray, u: np.ndarray, training: bool = True) -> tuple[np.ndarray, list]:
+    """Hidden states (time, page, unit) from gate inputs, and in training what the backward pass needs."""
     h = c = np.zeros((z.shape[1], HIDDEN), dtype=np.float32)
     states, kept = np.empty((*z.shape[:2], HIDDEN), dtype=np.float32), []
     for t, x in enumerate(z):
         a = x + h @ u
         gates, g = _sigmoid(a[:, : 3 * HIDDEN]), np.tanh(a[:, 3 * HIDDEN :])
         i, f, o = np.split(gates, 3, axis=1)
-        kept.append((h, c, i, f, o, g))
+        if training:
+            kept.append((h, c, i, f, o, g))
         c = f * c + i * g
         h = states[t] = o * np.tanh(c)
     return states, kept
@@ -196,13 +197,13 @@ class BlockLabeller:
         ahead = np.concatenate([np.arange(n) for n in lengths])
         return [(ahead, page), (np.repeat(lengths, lengths) - 1 - ahead, page)]
 
-    def forward(self, x: np.ndarray, lengths: list[int]) -> tuple[np.ndarray, np.ndarray, list]:
+    def forward(self, x: np.ndarray, lengths: list[int], training: bool = True) -> tuple[np.ndarray, np.ndarray, list]:
         """Probability of each block, the states behind it, and what the backward pass needs."""
         states, kept = [], []
         for (time, page), w, u in zip(self._places(lengths), self.inputs, self.recurrent, strict=True):
             z = np.zeros((max(lengths), len(lengths), 4 * HIDDEN), dtype=np.float32)
             z[time, page] = x @ w
-            h, k = _lstm(z, u)
+            h, k = _lstm(z, u, training)
             states.append(h[time, page])
             kept.append(k)
         both = np.hstack([*states, np.ones((len(x), 1), dtype=np.float32)])
@@ -220,14 +221,19 @@ class BlockLabeller:
             out += [x.T @ dz[time, page], du]
         return [*out, both.T @ error]
 
-    def label(self, pages: list[list[tuple[str, str]]], together: int = 64) -> list[np.ndarray]:
-        """For every page, which of its blocks are main text. Pages of similar length run together."""
+    def label(self, pages: list[list[tuple[str, str]]], together: int = 20_000) -> list[np.ndarray]:
+        """For every page, which of its blocks are main text.
+
+        Pages of similar length run together, as long as they take at most
+        ``together`` blocks when filled up to the longest; a longer page runs alone.
+        """
         out = [np.zeros(0, dtype=bool)] * len(pages)
-        order = sorted((i for i, blocks in enumerate(pages) if blocks), key=lambda i: len(pages[i]))
-        for at in range(0, len(order), together):
-            some = order[at : at + together]
+        left = sorted((i for i, blocks in enumerate(pages) if blocks), key=lambda i: len(pages[i]))
+        while left:
+            fit = max(1, together // len(pages[left[-1]]))
+            some, left = left[-fit:], left[:-fit]
             lengths = [len(pages[i]) for i in some]
-            p, *_ = self.forward(block_vectors([b for i in some for b in pages[i]]), lengths)
+            p, *_ = self.forward(block_vectors([b for i in some for b in pages[i]]), lengths, training=False)
             for i, own in zip(some, np.split(p >= 0.5, np.cumsum(lengths)[:-1]), strict=True):
                 out[i] = own
         return out

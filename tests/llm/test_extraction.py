@@ -1,5 +1,7 @@
 """Main text: held-out pages by their own markup, layouts the sample lacks, gradients, and odd pages. Pages are made up."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -83,3 +85,18 @@ def test_nested_lists_and_tables_keep_what_they_stand_in():
     assert [t for t in paths if "comments" in paths[t]] == ["reply", "again"]
     assert [t for t in paths if "data" in paths[t]] == ["a", "b", "c", "d", "e"]
     assert [t for t in paths if "inner" in paths[t]] == ["b", "c"]
+
+
+def test_long_page_beside_short_ones_needs_little_memory():
+    model = extraction.BlockLabeller.untrained(np.random.default_rng(2))
+    model.output[:] = np.random.default_rng(3).normal(0, 1, len(model.output))
+    block = [("html body ul li", "one item")]
+    pages = [block * 30_000, *[block * n for n in range(40)], []]
+    tracemalloc.start()
+    labels = model.label(pages)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [len(own) for own in labels] == [len(page) for page in pages]
+    assert peak < 400 << 20
+    for page, own in zip(pages[1:6], labels[1:6], strict=True):
+        assert model.label([page])[0].tolist() == own.tolist()
