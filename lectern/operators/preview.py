@@ -14,8 +14,8 @@ ANSWER_FIELDS = ("title", "description", "url", "image_url", "watch_next")
 def catalog_answers(catalog: DataFrame, related: DataFrame, wanted: DataFrame) -> DataFrame:
     """The recommendation documents of the ``wanted`` talks (``_id``) as served from ``catalog`` alone."""
     tag_lists = catalog.where(rel.has_any_topic("tags")).select(F.col("_id").alias("video_id"), "tags")
-    ranked = rec.recommend(rel.first_lists(tag_lists, related, wanted), catalog)
-    return rec.recommendation_documents(catalog.join(wanted, "_id", "left_semi"), ranked)
+    served = rec.served_lists(tag_lists, related, catalog, wanted)
+    return rec.attach_lists(rec.talk_documents(catalog.join(wanted, "_id", "left_semi"), served.talks), rec.nest(served.ranked))
 
 
 def answer_changes(asked: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lectern.operators.load import requests_in_flight
 from lectern.operators.preview import answer_changes
+from lectern.operators.recommend import attach_lists, nest, served_lists, talk_documents
 from lectern.operators.retention import caller_retention
 from lectern.operators.spelling import close_texts, search_corrections
 from lectern.operators.watch_lists import complete_lists, list_quality
@@ -126,3 +127,14 @@ def test_history_continues_and_repeats(spark):
     assert stopped not in [p.removeprefix("file:") for p in finished_versions(spark, root)]
     last = brief(record_history(spark, make(("1", "newer")), stored, root, at[2]))
     assert last == sorted([r for r in first if r[:2] != ("1", 2)] + [("1", 2, "new", 1, 3), ("1", 3, "newer", 3, None)])
+
+
+def test_talks_with_the_same_list_share_its_ranks(spark):
+    tags = spark.createDataFrame([(v, ["society"]) for v in "abc"], "video_id string, tags array<string>")
+    related = spark.createDataFrame([(v, "t") for v in "abc"], "id string, related_id string")
+    keyed = spark.createDataFrame([(v, v.upper(), None, None, None) for v in "abc"], "_id string, title string, description string, url string, image_url string")
+    served = served_lists(tags, related, keyed)
+    assert [(r.rank, r._id) for r in served.ranked.orderBy("rank").collect()] == [(1, "a"), (2, "b"), (3, "c")]
+    assert served.by_talk().count() == 9
+    documents = attach_lists(talk_documents(keyed, served.talks), nest(served.ranked)).collect()
+    assert {r._id: [x._id for x in r.watch_next] for r in documents} == {v: ["a", "b", "c"] for v in "abc"}
