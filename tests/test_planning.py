@@ -111,6 +111,19 @@ def test_answer_changes_by_hand(spark):
     }
 
 
+def test_answers_that_share_lists_are_compared_by_pair(spark):
+    kind = "_id string, title string, description string, url string, image_url string, list_id string"
+    before = spark.createDataFrame([("1", "t", "d", "u", "i", "x"), ("2", "t", "d", "u", "i", "x"), ("3", "t", "d", "u", "i", None), ("4", "t", "d", "u", "i", "x")], kind)
+    after = spark.createDataFrame([("1", "T", "d", "u", "i", "x"), ("2", "t", "d", "u", "i", None), ("3", "t", "d", "u", "i", "gone"), ("5", "t", "d", "u", "i", "x")], kind)
+    lists = [spark.createDataFrame([("x", items)], "list_id string, watch_next array<struct<_id:string,title:string>>") for items in ([("2", "x"), ("3", "y")], [("3", "y"), ("4", "z"), ("5", "z")])]
+    asked = spark.createDataFrame([(i, 1) for i in "12345"], "idx string, n_requests long")
+    got = {r.idx: tuple(r)[2:] for r in answer_changes(asked, before, after, tuple(lists)).collect()}
+    assert got == {
+        "1": (200, 200, ["title", "watch_next"], 2, 1), "2": (200, 200, ["watch_next"], 0, 2), "3": (200, 200, [], 0, 0),
+        "4": (200, 404, None, None, None), "5": (404, 200, None, None, None),
+    }
+
+
 def test_history_continues_and_repeats(spark):
     document = lambda key, title: (key, "s", "p", title, "u", None, "1", None, None, ["b", "a"])
     make = lambda *rows: spark.createDataFrame([document(*r) for r in rows], TALK_MODEL)
