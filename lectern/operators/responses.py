@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lectern.functions.requests import distinct_requests
 from lectern.functions.text import utc_day
 from lectern.operators.keys import number_within
+from lectern.operators.recommend import ServedLists, shared_lists
 
 PERCENTILES = (50, 95, 99)
 
@@ -44,9 +45,10 @@ def response_times(requests: DataFrame, responses: DataFrame, percentiles: tuple
     )
 
 
-def response_time_by_list_length(answered: DataFrame, responses: DataFrame, ranked: DataFrame) -> DataFrame:
+def response_time_by_list_length(answered: DataFrame, responses: DataFrame, ranked: DataFrame | ServedLists) -> DataFrame:
     """``n_recommendations, n_answers, n_talks, avg_ms, avg_bytes`` of the found talks, by the length of their served list."""
-    lengths = ranked.groupBy(F.col("video_id").alias("idx")).agg(F.count(F.lit(1)).alias("length"))
+    lists = shared_lists(ranked)
+    lengths = lists.talks.join(lists.ranked.groupBy("list_id").agg(F.count(F.lit(1)).alias("length")), "list_id").select(F.col("video_id").alias("idx"), "length")
     rows = answered.join(distinct_responses(responses), "request_id")
     # Sums for each talk first: a talk that many ask for is one row afterwards.
     talks = rows.groupBy("idx").agg(
