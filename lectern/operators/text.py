@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lectern import TOPICS
+from lectern.session import work_table
 
 SHINGLE_WORDS = 3
 
@@ -44,35 +47,61 @@ def jaccard(a: Column, b: Column) -> Column:
     return inter / (F.size(a) + F.size(b) - inter)
 
 
+def min_hashes(bands: int, rows: int):
+    """A function of shingle hashes: one hash for each band of ``rows`` least values, each under an order of its own."""
+    rng = np.random.default_rng(7)
+    flips, factors = rng.integers(0, 2**64, (2, bands * rows), dtype=np.uint64)
+    factors |= np.uint64(1)
+    weights = rng.integers(0, 2**64, rows, dtype=np.uint64) | np.uint64(1)
+
+    @F.pandas_udf("array<bigint>")
+    def signature(hashes: pd.Series) -> pd.Series:
+        def bands_of(h: np.ndarray) -> np.ndarray:
+            least = ((h.astype(np.int64).view(np.uint64)[:, None] ^ flips) * factors).min(axis=0)
+            return ((least.reshape(bands, rows) >> np.uint64(1)) * weights).sum(axis=1, dtype=np.uint64).view(np.int64)
+
+        return hashes.map(bands_of)
+
+    return signature
+
+
 def near_duplicates(details: DataFrame, threshold: float = 0.8, bands: int = 20, rows: int = 5) -> DataFrame:
     """``id_a < id_b`` whose description shingle sets have Jaccard similarity >= ``threshold``.
 
-    Locality-sensitive hashing with one-permutation MinHash (Li, Owen and
-    Zhang, 2012): each shingle is hashed once, the hash picks one of
-    ``bands * rows`` bins and the least hash per bin is the signature.
-    Texts agreeing on every bin of a band (empty bins included) become
-    candidates; a pair at similarity 0.8 agrees on a bin with probability
-    about 0.8, so it is missed with probability about
-    ``(1 - 0.8**rows) ** bands`` (0.05% here). Every candidate is checked
-    against the exact shingle sets, so the reported similarity is exact.
-    All steps are grouped aggregates and equi-joins on (band, signature).
+    Locality-sensitive hashing with MinHash: texts that agree on all
+    ``rows`` least hashes of a band become candidates. A pair at similarity
+    0.8 is missed with probability ``(1 - 0.8**rows) ** bands`` (0.04% here).
+    Every candidate is checked against the exact shingle sets, so the
+    reported similarity is exact. Ids with the same text are compared with
+    others once and get their pairs at the end.
     """
-    bins = bands * rows
-    texts = description_per_id(details).select("id", shingles(F.col("text")).alias("sh"))
-    hashed = texts.select("id", F.explode("sh").alias("s")).select("id", F.xxhash64("s").alias("h"))
-    mins = hashed.groupBy("id", F.pmod(F.col("h"), F.lit(bins)).alias("bin")).agg(F.min("h").alias("m"))
-    band_sig = mins.groupBy("id", F.floor(F.col("bin") / F.lit(rows)).alias("band")).agg(
-        F.xxhash64(F.sort_array(F.collect_list(F.struct("bin", "m")))).alias("bucket")
-    )
-    a = band_sig.select(F.col("id").alias("id_a"), "band", "bucket")
-    b = band_sig.select(F.col("id").alias("id_b"), "band", "bucket")
-    cands = a.join(b, ["band", "bucket"]).where(F.col("id_a") < F.col("id_b")).select("id_a", "id_b").distinct()
-    sa = texts.select(F.col("id").alias("id_a"), F.col("sh").alias("sh_a"))
-    sb = texts.select(F.col("id").alias("id_b"), F.col("sh").alias("sh_b"))
-    scored = cands.join(sa, "id_a").join(sb, "id_b").select(
-        "id_a", "id_b", jaccard(F.col("sh_a"), F.col("sh_b")).cast("double").alias("similarity_est")
+    key = F.struct(F.xxhash64("text").alias("x"), F.xxhash64(F.lit(1), "text").alias("y")).alias("key")
+    texts = work_table(description_per_id(details).select("id", "text", key), "descriptions")
+    firsts = texts.groupBy("key").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n"))
+    members = texts.select("id", "key").join(firsts, "key").select("id", "first", "n")
+    members = work_table(members, "same-descriptions")
+
+    hashes = F.transform(shingles(F.col("text")), lambda s: F.xxhash64(s))
+    distinct = texts.join(members.where(F.col("id") == F.col("first")).select("id"), "id", "left_semi").select("id", hashes.alias("h"))
+    signed = distinct.select("id", F.size("h").alias("n"), F.posexplode(min_hashes(bands, rows)("h")).alias("band", "bucket"))
+    signed = work_table(signed, "description-bands")
+    a, b = (signed.select(F.col("id").alias(f"id_{x}"), F.col("n").alias(f"n_{x}"), "band", "bucket") for x in "ab")
+    fits = F.least("n_a", "n_b") >= F.lit(threshold) * F.greatest("n_a", "n_b")
+    cands = a.join(b, ["band", "bucket"]).where((F.col("id_a") < F.col("id_b")) & fits).select("id_a", "id_b").distinct()
+    # As a table of known size the pairs, which are few, are taken to the texts and not the texts to them.
+    scored = work_table(cands, "description-pairs")
+    for x in "ab":
+        scored = scored.join(texts.select(F.col("id").alias(f"id_{x}"), F.col("text").alias(f"text_{x}")), f"id_{x}")
+    similarity = jaccard(shingles(F.col("text_a")), shingles(F.col("text_b"))).cast("double")
+    linked = scored.select("id_a", "id_b", similarity.alias("similarity_est")).where(F.col("similarity_est") >= F.lit(threshold))
+
+    for x in "ab":
+        linked = linked.withColumnRenamed(f"id_{x}", "first").join(members.select("first", F.col("id").alias(f"id_{x}")), "first").drop("first")
+    copies = members.where(F.col("n") > 1)
+    same = copies.select("first", F.col("id").alias("id_a")).join(copies.select("first", F.col("id").alias("id_b")), "first")
+    return linked.select(F.least("id_a", "id_b").alias("id_a"), F.greatest("id_a", "id_b").alias("id_b"), "similarity_est").unionByName(
+        same.where(F.col("id_a") < F.col("id_b")).select("id_a", "id_b", F.lit(1.0).alias("similarity_est"))
     )
-    return scored.where(F.col("similarity_est") >= F.lit(threshold))
 
 
 def topic_labels(keyed: DataFrame, topics: Sequence[str] = TOPICS) -> DataFrame:

@@ -3,11 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from lectern.plans import reports, text
 from lectern.plans.catalog import KEYED_CATALOG_SQL
 from lectern.plans.serving import SERVING_CTE
-from lectern.operators.text import near_duplicates
+from lectern.operators.text import min_hashes, near_duplicates
 from tests.compare import duck
 
 TOPICS = ["society", "politics", "economics", "health", "sustainability"]
@@ -65,6 +66,23 @@ def test_near_duplicates_recall(spark, medium_dir):
         assert exact >= 0.7 and abs(est - exact) <= 0.05
 
 
+def test_texts_with_one_phrase_in_common_are_not_compared(spark):
+    # Made-up shingle hashes: 400 sets of 40, of which one is the same in all.
+    sets = spark.range(400).select("id", F.transform(F.sequence(F.lit(0), F.lit(39)), lambda i: F.when(i == 0, F.xxhash64(F.lit(0))).otherwise(F.xxhash64("id", i))).alias("h"))
+    bands = sets.select("id", F.posexplode(min_hashes(20, 5)("h")).alias("band", "bucket"))
+    assert bands.count() == 8000
+    assert bands.groupBy("band", "bucket").count().where("count > 1").count() == 0
+
+
+def test_copies_get_the_pairs_of_their_text(spark):
+    # Made-up descriptions: two texts that differ in one word, each under several ids.
+    base = "the city budget pays for parks clinics and schools in every district of the town and the villages around it"
+    rows = [("a", base), ("d", base), ("b", base + " today"), ("c", base + " today"), ("e", base)]
+    got = near_duplicates(spark.createDataFrame(rows, "id string, description string")).collect()
+    assert sorted((r.id_a, r.id_b) for r in got) == [(x, y) for x in "abcde" for y in "abcde" if x < y]
+    assert {r.similarity_est for r in got if {r.id_a, r.id_b} <= set("ade") or {r.id_a, r.id_b} == set("bc")} == {1.0}
+
+
 def test_tag_predictor_beats_majority(spark, medium_dir):
     pred = {r._id: set(r.topics) for r in text.tag_predictor(spark, medium_dir).collect()}
     keyed = duck(medium_dir).execute(
