@@ -7,6 +7,8 @@ are UTC.
 
 from __future__ import annotations
 
+from math import ceil, log2
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -62,8 +64,13 @@ def successful_id_requests(requests: DataFrame, catalog_ids: DataFrame) -> DataF
 
 
 def approx_distinct_clients(successful: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct callers per requested talk (HyperLogLog++, relative error ``rsd``)."""
-    return successful.groupBy("idx").agg(F.approx_count_distinct("client_key", rsd).cast("double").alias("n_clients_est"))
+    """Estimated distinct callers per requested talk (HyperLogLog, relative error ``rsd``).
+
+    The sketches grow with the callers they hold, so a talk that few open takes a few bytes.
+    """
+    registers = ceil(2 * log2(1.04 / rsd))
+    callers = F.hll_sketch_estimate(F.hll_sketch_agg("client_key", registers))
+    return successful.groupBy("idx").agg(F.round(F.coalesce(callers, F.lit(0))).cast("double").alias("n_clients_est"))
 
 
 def talk_popularity(successful: DataFrame) -> DataFrame:

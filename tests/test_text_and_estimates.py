@@ -9,6 +9,7 @@ from lectern.plans import reports, text
 from lectern.plans.catalog import KEYED_CATALOG_SQL
 from lectern.plans.serving import SERVING_CTE
 from lectern.operators.text import min_hashes, near_duplicates
+from lectern.operators.usage import approx_distinct_clients
 from tests.compare import duck
 
 TOPICS = ["society", "politics", "economics", "health", "sustainability"]
@@ -66,6 +67,20 @@ def test_near_duplicates_recall(spark, medium_dir):
         assert exact >= 0.7 and abs(est - exact) <= 0.05
 
 
+def test_estimates_of_rarely_opened_talks_take_little_room(spark, capfd):
+    # Made-up requests: 3 callers of each talk, one talk with 50,000, and one whose callers are unknown.
+    few = spark.range(3000).select((F.col("id") % 1000).cast("string").alias("idx"), F.col("id").cast("string").alias("client_key"))
+    many = spark.range(50_000).select(F.lit("hot").alias("idx"), F.col("id").cast("string").alias("client_key"))
+    unknown = spark.range(1).select(F.lit("unknown").alias("idx"), F.lit(None).cast("string").alias("client_key"))
+    df = approx_distinct_clients(few.unionByName(many).unionByName(unknown))
+    df.explain()
+    # This aggregate gives every talk a buffer of full size, however few callers it has.
+    assert "approx_count_distinct" not in capfd.readouterr().out
+    got = {r.idx: r.n_clients_est for r in df.collect()}
+    assert got.pop("unknown") == 0.0 and abs(got.pop("hot") - 50_000) <= 2_500
+    assert set(got.values()) == {3.0} and len(got) == 1000
+
+
 def test_texts_with_one_phrase_in_common_are_not_compared(spark):
     # Made-up shingle hashes: 400 sets of 40, of which one is the same in all.
     sets = spark.range(400).select("id", F.transform(F.sequence(F.lit(0), F.lit(39)), lambda i: F.when(i == 0, F.xxhash64(F.lit(0))).otherwise(F.xxhash64("id", i))).alias("h"))
