@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from itertools import count
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -86,6 +87,24 @@ def connected_components(related: DataFrame) -> DataFrame:
     return labels.join(sizes, "component_id").select("id", "component_id", "component_size")
 
 
+def _links_by_source(related: DataFrame) -> DataFrame:
+    """Distinct non-self edges ``src, dst``, laid out by source on the executors' disks. A checkpoint would lose that layout."""
+    parts = int(related.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        related.where(F.col("id").isNotNull() & F.col("related_id").isNotNull() & (F.col("id") != F.col("related_id")))
+        .select(F.col("id").alias("src"), F.col("related_id").alias("dst"))
+        .distinct()
+        .repartition(parts, "src")
+        .persist(StorageLevel.DISK_ONLY)
+    )
+
+
+def _received(links: DataFrame, ranks: DataFrame) -> DataFrame:
+    """``id, received``: the shares of score that each node gets over its links."""
+    passed = ranks.where("out is not null").select(F.col("id").alias("src"), (F.col("score") / F.col("out")).alias("share"))
+    return links.join(passed, "src").groupBy(F.col("dst").alias("id")).agg(F.sum("share").alias("received"))
+
+
 def pagerank(
     related: DataFrame, damping: float = 0.85, tolerance: float = 1e-5,
 ) -> DataFrame:
@@ -93,44 +112,27 @@ def pagerank(
 
     Edges are distinct non-self pairs; scores start at 1/N and are iterated
     until no score changes by more than the share ``tolerance`` of itself. Edges are
-    partitioned by source once, so each round joins the scores without
-    moving the edges again.
+    partitioned by source once and stay there, so a round moves only scores and
+    what the nodes receive.
     """
     _ready(related)
-    e = (
-        related.where(F.col("id").isNotNull() & F.col("related_id").isNotNull() & (F.col("id") != F.col("related_id")))
-        .select(F.col("id").alias("src"), F.col("related_id").alias("dst"))
-        .distinct()
-    )
-    out_deg = e.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
-    weighted = e.join(out_deg, "src").select("src", "dst", (F.lit(1.0) / F.col("out")).alias("w"))
-    weighted = weighted.repartition("src").checkpoint()
-    nodes = (
-        e.select(F.col("src").alias("id")).unionByName(e.select(F.col("dst").alias("id"))).distinct()
-        .join(out_deg.select(F.col("src").alias("id"), "out"), "id", "left")
-        .select("id", F.col("out").isNull().alias("dangling"))
-        .repartition("id")
-        .checkpoint()
-    )
-    n = nodes.count()
-    if n == 0:
-        return nodes.select("id", F.lit(None).cast("double").alias("score"))
-    ranks = nodes.select("id", "dangling", F.lit(1.0 / n).alias("score")).checkpoint()
-    while True:
-        dangling_mass = ranks.where("dangling").agg(F.coalesce(F.sum("score"), F.lit(0.0))).first()[0]
-        contrib = (
-            weighted.join(ranks.select(F.col("id").alias("src"), "score"), "src")
-            .groupBy(F.col("dst").alias("id"))
-            .agg(F.sum(F.col("score") * F.col("w")).alias("c"))
-        )
+    links = _links_by_source(related)
+    sources = links.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("out"))
+    nodes = sources.join(links.select(F.col("dst").alias("id")).distinct(), "id", "full_outer").checkpoint()
+    n, dangling = nodes.agg(F.count(F.lit(1)), F.count_if(F.col("out").isNull())).first()
+    ranks = nodes.select("id", "out", F.lit(1.0 / max(n, 1)).alias("score"))
+    dangling_mass, change = dangling / max(n, 1), float("inf") if n else 0.0
+    while change >= tolerance:
         base = (1.0 - damping) / n + damping * dangling_mass / n
-        nxt = ranks.select("id", "dangling", F.col("score").alias("old")).join(contrib, "id", "left").select(
-            "id", "dangling", (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("score"), "old"
-        ).checkpoint()
-        delta = nxt.agg(F.max(F.abs(F.col("score") - F.col("old")) / F.col("score"))).first()[0]
+        score = F.lit(base) + F.lit(damping) * F.coalesce("received", F.lit(0.0))
+        nxt = ranks.withColumnRenamed("score", "old").join(_received(links, ranks), "id", "left")
+        nxt = nxt.select("id", "out", score.alias("score"), "old").checkpoint()
+        change, dangling_mass = nxt.agg(
+            F.max(F.abs(F.col("score") - F.col("old")) / F.col("score")),
+            F.coalesce(F.sum(F.when(F.col("out").isNull(), F.col("score"))), F.lit(0.0)),
+        ).first()
         ranks = nxt.drop("old")
-        if delta is None or delta < tolerance:
-            break
+    links.unpersist()
     return ranks.select("id", "score")
 
 

@@ -1,6 +1,7 @@
 """Graph jobs checked against plain-Python versions on small graphs."""
 
 import os
+import re
 
 import numpy as np
 import pytest
@@ -84,3 +85,18 @@ def test_hops_on_made_up_graph(spark):
     assert got == {"a": 0, "b": 1, "c": 1, "d": 2}
     alone = {r.id: r.hops for r in graph.hops_from(df, "zz").collect()}
     assert alone == {"zz": 0}
+
+
+def test_pagerank_rounds_leave_the_edges_in_place(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with more scores than a broadcast takes
+    try:
+        links = graph._links_by_source(spark.createDataFrame([("a", "b"), ("b", "a"), ("a", "c")], "id string, related_id string"))
+        ranks = links.groupBy(links.src.alias("id")).count().selectExpr("id", "count AS out", "1.0D AS score").checkpoint()
+        received = graph._received(links, ranks)
+        plan = received._jdf.queryExecution().executedPlan().toString()
+        assert len(re.findall(r"hashpartitioning\(src#\d+, \d+\), ENSURE_REQUIREMENTS", plan)) == 1  # only the scores are moved to the edges
+        assert {r.id: r.received for r in received.collect()} == {"a": 1.0, "b": 0.5, "c": 0.5}
+        links.unpersist()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
