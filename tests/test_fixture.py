@@ -246,3 +246,9 @@ def test_quarantine_tables_split_the_inputs(spark, tmp_path):
         load_requests(spark, small).select("request_id").distinct().count()
     )
     assert kept.join(set_aside.select("request_id"), "request_id").count() == 0
+
+
+def test_collections_are_written_with_zstd(spark, tmp_path):
+    path = documents.write_version(spark.range(3), str(tmp_path / "store"))
+    files = [name for name in os.listdir(path) if name.endswith(".parquet")]
+    assert files and all(name.endswith(".zstd.parquet") for name in files)
