@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,11 +23,20 @@ def words(text: Column) -> Column:
     return F.transform(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), F.lower)
 
 
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each word of a talk with its number there. A talk is one row, so no task groups the words of many talks."""
+    for batch in batches:
+        counts = [Counter(found) for found in batch.column("words").to_pylist()]
+        talks = batch.select(["_id", "len"]).take(pa.array(np.repeat(np.arange(len(counts)), [len(c) for c in counts])))
+        word, tf = pa.array([w for c in counts for w in c], pa.string()), pa.array([n for c in counts for n in c.values()], pa.int64())
+        yield pa.RecordBatch.from_arrays([word, *talks.columns, tf], ["word", "_id", "len", "tf"])
+
+
 def word_index(keyed: DataFrame) -> DataFrame:
     """``word, _id, weight``: what a talk gains in a search for each word of its title and description (BM25)."""
     text = F.concat_ws(" ", F.coalesce("title", F.lit("")), F.coalesce("description", F.lit("")))
     talks = keyed.select("_id", words(text).alias("words")).where(F.size("words") > 0)
-    postings = talks.select("_id", F.size("words").alias("len"), F.explode("words").alias("word")).groupBy("word", "_id", "len").agg(F.count(F.lit(1)).alias("tf"))
+    postings = talks.select("_id", F.size("words").alias("len"), "words").mapInArrow(_count_words, "word string, _id string, len int, tf long")
     postings = work_table(postings, "word-postings")
     size = talks.agg(F.count(F.lit(1)).alias("n"), F.avg(F.size("words")).alias("avg"))
     found_in = postings.groupBy("word").agg(F.count(F.lit(1)).alias("df"))

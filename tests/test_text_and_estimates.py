@@ -2,9 +2,11 @@
 
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from lectern.operators import relevance
 from lectern.plans import reports, text
 from lectern.plans.catalog import KEYED_CATALOG_SQL
 from lectern.plans.serving import SERVING_CTE
@@ -170,3 +172,9 @@ def test_heavy_hitter_tags(spark, medium_dir, exact):
         assert abs(est - counts[tag]) <= 0.005 * total
     absent = max([n for t, n in counts.items() if t not in listed] or [0])
     assert all(counts[t] >= absent - 0.01 * total for t in listed)
+
+
+def test_words_are_counted_within_each_talk():
+    talks = pa.record_batch({"_id": ["1", "2"], "len": pa.array([3, 1], pa.int32()), "words": [["sea", "ice", "sea"], ["ice"]]})
+    (counted,) = relevance._count_words([talks])
+    assert sorted(tuple(r.values()) for r in counted.to_pylist()) == [("ice", "1", 3, 1), ("ice", "2", 1, 1), ("sea", "1", 3, 2)]
